@@ -284,8 +284,19 @@ def mart_runner_columns(now: Column) -> list[Column]:
     ]
 
 
+def use_wide_plan_settings(spark) -> None:
+    """Settings the wide runner plans need.
+
+    Catalyst's constraint propagation grows exponentially with the number of aliased
+    columns in one projection (several hundred here), which stalls optimisation of any
+    filter or join placed above it; filters are still pushed down without it.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def mart_runner(src: Sources, now: _dt.datetime | None = None, live_odds: str = "all") -> DataFrame:
     """The wide runner table: one row per entry (times its pedigree and live-odds rows)."""
+    use_wide_plan_settings(src.spark)
     return runner_frame(src, live_odds).select(*mart_runner_columns(run_instant(now)))
 
 
@@ -330,6 +341,7 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) ->
 
 def mart_runner_details(runners: DataFrame, races: DataFrame) -> DataFrame:
     """Finishers of the runner mart with their race's attributes by JV-Data race id (378 columns)."""
+    use_wide_plan_settings(runners.sparkSession)
     finishers = runners.filter(F.col("kakutei_chakujun_num") >= 1)
     race_side = races.drop(*[c for c in RACE_COLUMNS_SHARED_WITH_RUNNERS if c != "race_code_jvd"])
     joined = left_join_skipping_null_keys(finishers, race_side, "race_code_jvd")

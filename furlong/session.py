@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "furlong", **conf: str) -
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.constraintPropagation.enabled", "false")
          .config("spark.ui.enabled", "false"))
     for k, v in conf.items():
         b = b.config(k.replace("__", "."), v)
