@@ -127,7 +127,8 @@ TOKYO_OFFSET_SECONDS = 9 * 3600
 def tokyo_hhmm(ts: str | Column) -> Column:
     """An instant's Asia/Tokyo wall-clock time as HH:mm, independent of the session zone."""
     secs = F.pmod(F.unix_seconds(col(ts)) + F.lit(TOKYO_OFFSET_SECONDS), F.lit(86400))
-    return F.format_string("%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"))
+    return F.when(col(ts).isNotNull(),
+                  F.format_string("%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int")))
 
 
 def tokyo_year(ts: Column) -> Column:

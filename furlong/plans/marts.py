@@ -157,30 +157,29 @@ def _ids() -> list[Column]:
     ]
 
 
-def _named(cols: list[Column]) -> dict[str, Column]:
-    out = {}
-    for c in cols:
-        name = c._jc.toString().rsplit(" AS ", 1)[-1].strip("`")
-        out[name] = c
-    return out
+def with_runner_features(frame: DataFrame) -> DataFrame:
+    """Adds the decoded and parsed per-runner features the runner mart lists by name."""
+    return frame.select(
+        "*",
+        *runner.runner_label_columns(),
+        *workout.workout_course_columns(),
+        *workout.workout_rider_columns(),
+        *workout.workout_label_columns(),
+        *partner.partner_note_columns(),
+        *partner.partner_class_columns(F.col("partner_kyoso_joken_kubun"), F.col("kyoso_joken_kubun"),
+                                       F.col("chokyo_awase")),
+        *runner.rotation_columns(),
+        *runner.final_odds_columns(),
+        *runner.finish_time_columns(),
+        *runner.margin_columns(),
+        *runner.result_label_columns(),
+    )
 
 
 def mart_runner_columns(now: Column) -> list[Column]:
     """The 333 columns of the runner mart, in the published order."""
-    lab = _named(runner.runner_label_columns())
-    wc = _named(workout.workout_course_columns())
-    wr = _named(workout.workout_rider_columns())
     wt = workout.workout_time_columns()
-    wl = _named(workout.workout_label_columns())
-    pn = _named(partner.partner_note_columns())
-    pc = _named(partner.partner_class_columns(F.col("partner_kyoso_joken_kubun"), F.col("kyoso_joken_kubun"),
-                                              F.col("chokyo_awase")))
-    rot = runner.rotation_columns()
-    fo = _named(runner.final_odds_columns())
     pay = runner.payout_columns()
-    ft = _named(runner.finish_time_columns())
-    mg = _named(runner.margin_columns())
-    rl = _named(runner.result_label_columns())
     lo = runner.live_odds_columns()
     c = F.col
     speed = []
@@ -189,61 +188,61 @@ def mart_runner_columns(now: Column) -> list[Column]:
                   tenths(f"speed_shisu{k}").alias(f"speed_sisu_last_{k}_float")]
     rotations = []
     for k in range(1, 9):
-        rotations += [c(f"rotation{k}"), rot[k - 1]]
+        rotations += [c(f"rotation{k}"), c(f"rotation{k}_label")]
     corners = []
     for k in range(1, 5):
-        corners += [c(f"corner{k}_juni"), rl[f"corner{k}_juni_label"]]
+        corners += [c(f"corner{k}_juni"), c(f"corner{k}_juni_label")]
     return [
         *_ids(),
         c("wakuban"), c("race_num").alias("race_bango"), parse_int("race_num").alias("race_bango_num"),
         c("umaban"), parse_int("umaban").alias("umaban_num"),
         c("bamei"), c("rating"), tenths("rating").alias("rating_float"),
-        c("seibetsu_code"), lab["seibetsu_code_label"],
-        c("barei"), lab["barei_num"],
+        c("seibetsu_code"), c("seibetsu_code_label"),
+        c("barei"), c("barei_num"),
         c("futan_juryo"), tenths("futan_juryo").alias("futan_juryo_float"),
-        c("blinker_shiyo_kubun"), lab["blinker_shiyo_kubun_label"],
+        c("blinker_shiyo_kubun"), c("blinker_shiyo_kubun_label"),
         c("kyuyo_riyu"), c("banushimei"), c("banushimei_ryakusho"),
         c("ketto_toroku_bango").alias("ketto_toroku_bango_kol"),
         c("ketto1_f_hanshoku_toroku_bango"), c("ketto1_f_bamei"),
         c("ketto2_m_hanshoku_toroku_bango"), c("ketto2_m_bamei"),
         c("ketto5_mf_hanshoku_toroku_bango"), c("ketto5_mf_bamei"),
         c("kishu_code"), c("kishumei"), c("kishumei_ryakusho"),
-        c("kishu_tozai_shozoku_code"), lab["kishu_tozai_shozoku_code_label"],
-        c("kishu_minarai_code"), lab["kishu_minarai_code_label"],
-        c("kishu_shozokubasho_code"), lab["kishu_shozokubasho_code_label"],
+        c("kishu_tozai_shozoku_code"), c("kishu_tozai_shozoku_code_label"),
+        c("kishu_minarai_code"), c("kishu_minarai_code_label"),
+        c("kishu_shozokubasho_code"), c("kishu_shozokubasho_code_label"),
         c("kishu_shozoku_chokyoshi_code"),
-        c("kishu_norikawari_kubun"), lab["kishu_norikawari_kubun_label"],
+        c("kishu_norikawari_kubun"), c("kishu_norikawari_kubun_label"),
         c("chokyoshi_code"), c("chokyoshimei"), c("chokyoshimei_ryakusho"),
-        c("chokyoshi_shozokubasho_code"), lab["chokyoshi_shozokubasho_code_label"],
-        c("chokyoshi_tracen_kubun"), lab["chokyoshi_tracen_kubun_label"],
-        c("chokyo_flag"), wc["chokyo_flag_label"],
-        c("chokyo_kijosha"), wr["chokyo_kijosha_kubun"], wr["chokyo_kijosha_equal_kishumei_flag"],
-        c("chokyo_nengappi"), wc["chokyo_nengappi_label"], wc["chokyo_nengappi_date"],
-        c("chokyo_basho"), c("chokyo_course"), wc["chokyo_course_kubun"], wc["chokyo_basho_course_label"],
+        c("chokyoshi_shozokubasho_code"), c("chokyoshi_shozokubasho_code_label"),
+        c("chokyoshi_tracen_kubun"), c("chokyoshi_tracen_kubun_label"),
+        c("chokyo_flag"), c("chokyo_flag_label"),
+        c("chokyo_kijosha"), c("chokyo_kijosha_kubun"), c("chokyo_kijosha_equal_kishumei_flag"),
+        c("chokyo_nengappi"), c("chokyo_nengappi_label"), c("chokyo_nengappi_date"),
+        c("chokyo_basho"), c("chokyo_course"), c("chokyo_course_kubun"), c("chokyo_basho_course_label"),
         c("chokyo_babajotai"),
         *wt,
         *workout.workout_lap_columns(),
         workout.lap_pattern_column(),
         *workout.standard_time_columns(),
         *workout.workout_band_columns(),
-        c("chokyo_ichidori"), wl["chokyo_ichidori_label"], pn["chokyo_ichidori_furi_win_flag"],
-        c("chokyo_ashiiro"), wl["chokyo_ashiiro_label"],
-        c("chokyo_yajirushi"), wl["chokyo_yajirushi_label"],
-        c("chokyo_reigai"), c("chokyo_awase"), pn["chokyo_awase_uma_bamei"],
+        c("chokyo_ichidori"), c("chokyo_ichidori_label"), c("chokyo_ichidori_furi_win_flag"),
+        c("chokyo_ashiiro"), c("chokyo_ashiiro_label"),
+        c("chokyo_yajirushi"), c("chokyo_yajirushi_label"),
+        c("chokyo_reigai"), c("chokyo_awase"), c("chokyo_awase_uma_bamei"),
         c("race_code_uma_kol_partner").alias("chokyo_awase_uma_race_code_uma_kol"),
         c("race_code_kol_partner").alias("chokyo_awase_uma_race_code_kol"),
-        pc["chokyo_awase_uma_class"],
-        pc["chokyo_awase_uma_kaku"].alias("chokyo_awase_uma_kaku_kubun"),
-        pc["chokyo_awase_uma_kakuue_win_flag"],
-        pn["chokyo_awase_time_sa_float"], pn["chokyo_awase_kubun"],
-        c("chokyo_awase_flag"), wl["chokyo_awase_flag_label"],
+        c("chokyo_awase_uma_class"),
+        c("chokyo_awase_uma_kaku").alias("chokyo_awase_uma_kaku_kubun"),
+        c("chokyo_awase_uma_kakuue_win_flag"),
+        c("chokyo_awase_time_sa_float"), c("chokyo_awase_kubun"),
+        c("chokyo_awase_flag"), c("chokyo_awase_flag_label"),
         c("chokyo_tanpyo"),
-        c("chokyo_honsu_course"), wl["chokyo_honsu_course_num"],
-        c("chokyo_honsu_hanro"), wl["chokyo_honsu_hanro_num"],
-        c("chokyo_honsu_pool"), wl["chokyo_honsu_pool_num"],
+        c("chokyo_honsu_course"), c("chokyo_honsu_course_num"),
+        c("chokyo_honsu_hanro"), c("chokyo_honsu_hanro_num"),
+        c("chokyo_honsu_pool"), c("chokyo_honsu_pool_num"),
         *workout.workout_slots_wide_columns(),
         *speed,
-        *rotations, rot[8],
+        *rotations, c("zensou_kankaku"),
         *runner.draw_columns(c("toroku_tosu_num"))[:1],
         c("bataiju"), runner.weight_band(c("bataiju")).alias("bataiju_kubun"),
         c("bataiju_zensou"), runner.weight_band(c("bataiju_zensou")).alias("bataiju_kubun_zensou"),
@@ -253,27 +252,27 @@ def mart_runner_columns(now: Column) -> list[Column]:
         *runner.travel_columns(),
         c("track_code1_label_dirtsiba_zensou"),
         *runner.transition_columns()[2:],
-        c("record_shisu"), fo["record_shisu_num"],
-        c("zogen_sa"), fo["zogen_sa_num"],
-        c("tansho_ninkijun"), fo["tansho_ninkijun_num"],
-        c("tansho_odds"), fo["tansho_odds_float"],
+        c("record_shisu"), c("record_shisu_num"),
+        c("zogen_sa"), c("zogen_sa_num"),
+        c("tansho_ninkijun"), c("tansho_ninkijun_num"),
+        c("tansho_odds"), c("tansho_odds_float"),
         *lo,
-        fo["kakutei_tansho_ninkijun"], fo["kakutei_tansho_ninkijun_num"],
+        c("kakutei_tansho_ninkijun"), c("kakutei_tansho_ninkijun_num"),
         c("tansho_odds").alias("kakutei_tansho_odds"), tenths("tansho_odds").alias("kakutei_tansho_odds_float"),
-        c("kakutei_chakujun"), fo["kakutei_chakujun_num"],
+        c("kakutei_chakujun"), c("kakutei_chakujun_num"),
         *pay,
-        c("ijo_kubun_code1"), rl["ijo_kubun_code1_label"],
-        c("ijo_kubun_code2"), rl["ijo_kubun_code2_label"],
-        c("nyusen_juni"), rl["nyusen_juni_num"],
-        c("record_flag"), rl["record_flag_label"],
-        c("soha_time"), ft["soha_time_label"], ft["soha_time_float"],
-        c("chakusa_code1"), mg["chakusa_code1_num"],
-        c("chakusa_code2"), mg["chakusa_code2_label"], mg["chakusa_label"],
+        c("ijo_kubun_code1"), c("ijo_kubun_code1_label"),
+        c("ijo_kubun_code2"), c("ijo_kubun_code2_label"),
+        c("nyusen_juni"), c("nyusen_juni_num"),
+        c("record_flag"), c("record_flag_label"),
+        c("soha_time"), c("soha_time_label"), c("soha_time_float"),
+        c("chakusa_code1"), c("chakusa_code1_num"),
+        c("chakusa_code2"), c("chakusa_code2_label"), c("chakusa_label"),
         c("time_sa"), tenths("time_sa").alias("time_sa_float"),
         c("zenhan_3f"), tenths("zenhan_3f").alias("zenhan_3f_float"),
         c("kohan_3f"), tenths("kohan_3f").alias("kohan_3f_float"),
         *corners,
-        c("corner4_ichidori"), rl["corner4_ichidori_label"],
+        c("corner4_ichidori"), c("corner4_ichidori_label"),
         c("comment_kishu_kyusha"), c("comment_next"), c("comment_last"),
         c("yosou_tansho_ninkijun_num"), c("yosou_tansho_odds_float"),
         c("shirushi_hanro_4f_flag"), c("shirushi_hanro_1f_flag"), c("shirushi_wood_6f_flag"),
@@ -297,7 +296,7 @@ def use_wide_plan_settings(spark) -> None:
 def mart_runner(src: Sources, now: _dt.datetime | None = None, live_odds: str = "all") -> DataFrame:
     """The wide runner table: one row per entry (times its pedigree and live-odds rows)."""
     use_wide_plan_settings(src.spark)
-    return runner_frame(src, live_odds).select(*mart_runner_columns(run_instant(now)))
+    return with_runner_features(runner_frame(src, live_odds)).select(*mart_runner_columns(run_instant(now)))
 
 
 # ---------------------------------------------------------------- workout, details, cross-tab
@@ -348,10 +347,36 @@ def mart_runner_details(runners: DataFrame, races: DataFrame) -> DataFrame:
     return joined.select(*runners.columns, *[c for c in race_side.columns if c != "race_code_jvd"])
 
 
+def trainer_rider_rows(src: Sources) -> DataFrame:
+    """Finishing entries with what the trainer x rider record needs.
+
+    Each entry counts once per copy, per pedigree row and per live-odds announcement, like
+    the runner mart; the surface is that of the runner's own race result.  Only the joins
+    that can change the row count are made (the runner-id and race-id lookups are unique).
+    """
+    frame = runner_race_frame(src)
+    ket = src.ket.select(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
+    live = src.odds_live.select(F.col("RaceUmaCode").alias("race_code_uma_kol"))
+    rows = (frame.filter(runner_finisher())
+            .join(ket, "ketto_toroku_bango", "left")
+            .join(live, "race_code_uma_kol", "left"))
+    pay = runner.payout_columns()
+    return workout.with_selected_slot(rows).select(
+        "race_code_uma_kol", "hasso_date", "chokyoshi_code", "chokyoshimei", "track_code1_dirtsiba_label",
+        parse_int("kakutei_chakujun").alias("kakutei_chakujun_num"), "chokyo_kijosha",
+        pay[1], pay[3],
+    ).select("*", workout.rider_kind(F.col("chokyo_kijosha")).alias("chokyo_kijosha_kubun"))
+
+
+def runner_finisher() -> Column:
+    return runner.finisher_filter("kakutei_chakujun")
+
+
 def mart_trainer_rider(details: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Three-year record per trainer code, workout rider, rider kind and surface.
 
-    Keeps finishers (already true of the details) whose start falls in the Tokyo calendar
+    `details` are finishing runner rows (`trainer_rider_rows`, or the runner-details mart).
+    Keeps finishers whose start falls in the Tokyo calendar
     years Y-3..Y-1 of `as_of`, with a trainer name and a rider.  All aggregates are
     combinable (sums, conditional counts and a max over a struct for the latest trainer
     name), so Spark aggregates map-side before the shuffle and a dominant trainer code
@@ -363,7 +388,8 @@ def mart_trainer_rider(details: DataFrame, as_of: _dt.datetime) -> DataFrame:
     lo = _dt.datetime(year - 3, 1, 1)
     hi = _dt.datetime(year, 1, 1)
     rows = details.filter(
-        (F.col("hasso_date") >= F.lit(lo).cast("timestamp_ntz"))
+        (F.col("kakutei_chakujun_num") >= 1)
+        & (F.col("hasso_date") >= F.lit(lo).cast("timestamp_ntz"))
         & (F.col("hasso_date") < F.lit(hi).cast("timestamp_ntz"))
         & F.col("chokyoshimei").isNotNull() & F.col("chokyo_kijosha").isNotNull())
     fin = F.col("kakutei_chakujun_num")

@@ -111,7 +111,7 @@ def q_mart_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_mart_trainer_rider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_trainer_rider(_details(spark, data_dir), TRAINER_RECORD_AS_OF)
+    return marts.mart_trainer_rider(marts.trainer_rider_rows(_src(spark, data_dir)), TRAINER_RECORD_AS_OF)
 
 
 # Table and column descriptions attached to the partitioned race table.
