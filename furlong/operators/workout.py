@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions import codes
-from furlong.functions.columns import (btrim_ws, col, date_label, decode, digits_only_int, flag,
+from furlong.functions.columns import (btrim_ws, date_label, decode, digits_only_int, flag,
                                        parse_double, parse_int, parse_ymd)
 from furlong.sources.schemas import SLOT_PARTS
 

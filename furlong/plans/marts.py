@@ -5,10 +5,10 @@ not use, pushes filters into the Parquet scans and AQE picks broadcast or sort-m
 from measured sizes.  Joins are grouped by key so each shuffle of the large entry table is
 reused by the windows that follow it:
 
-    runner id  : runner result, forecast odds
-    race id    : card + race result, then the previous-start window needs the horse
+    race id    : runner result and forecast odds (joined on race id + runner id), card and
+                 race result, then workout ranks, points, bands and tip marks (windows
+                 within a race)
     horse id   : previous start (lag) and pedigree join share one partitioning
-    race id    : workout ranks, points, bands and tip marks (windows within a race)
     runner id  : partner lookup, comments, live odds
 """
 
@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions import codes
-from furlong.functions.columns import (decode, parse_int, race_prefix, start_time, tenths,
-                                       tokyo_year)
+from furlong.functions.columns import decode, parse_int, parse_ymd, race_prefix, start_time, tenths
 from furlong.operators import marks, partner, race, runner, workout
 from furlong.sources.scan import Sources
 
@@ -73,17 +72,24 @@ _RESULT_FOR_RUNNERS = (["track_code1_dirtsiba"]
 
 
 def runner_race_frame(src: Sources) -> DataFrame:
-    """Entries with their runner result and forecast odds (runner id), then their card and race
-    result (race id), with start time, distance, distance class and surface label."""
-    sei2 = src.sei2
-    odds = src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol")
+    """Entries with their runner result, forecast odds, card and race result, plus start time,
+    distance, distance class and surface label.
+
+    Entries are hash-partitioned by race id once; the runner-keyed sides are joined on
+    (race id, runner id), which that partitioning already satisfies, so the entry rows are
+    not shuffled again for them, and the within-race windows that follow reuse it too.
+    """
+    sei2 = src.sei2.withColumn("race_code_kol", race_prefix("race_code_uma_kol")).repartition("race_code_kol")
+    odds = (src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol")
+            .withColumn("race_code_kol", race_prefix("race_code_uma_kol")).repartition("race_code_kol"))
     card = src.den1.select("race_code_kol", *_CARD_FOR_RUNNERS)
     res = src.sei1.select("race_code_kol", *_RESULT_FOR_RUNNERS)
     card_res = card.join(res, "race_code_kol", "left")
-    entries = (src.den2.join(sei2, "race_code_uma_kol", "left")
-               .join(odds, "race_code_uma_kol", "left")
-               .withColumn("race_code_kol", race_prefix("race_code_uma_kol")))
-    joined = entries.join(card_res, "race_code_kol", "left")
+    entries = (src.den2.withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
+               .repartition("race_code_kol"))
+    keys = ["race_code_kol", "race_code_uma_kol"]
+    joined = (entries.join(sei2, keys, "left").join(odds, keys, "left")
+              .join(card_res, "race_code_kol", "left"))
     kyori = parse_int("kyori")
     return joined.select(
         *[c for c in joined.columns if c != "kyori"],
@@ -102,13 +108,8 @@ def with_previous_start_and_pedigree(frame: DataFrame, ket: DataFrame) -> DataFr
     becomes its own previous start; window and join share the horse-id partitioning.
     """
     lagged = frame.select("*", *runner.previous_start_columns())
-    return lagged.join(ket, lagged["ketto_toroku_bango"] == ket["ketto_toroku_bango_kol"], "left").drop("ketto_toroku_bango_kol")
-
-
-def with_selection_and_marks(frame: DataFrame) -> DataFrame:
-    """Selected workout slot, then the within-race windows (one exchange on race id)."""
-    selected = workout.with_selected_slot(frame).repartition("race_code_kol")
-    return marks.with_marks(selected)
+    ket = ket.withColumnRenamed("ketto_toroku_bango_kol", "ketto_toroku_bango")
+    return lagged.join(ket, "ketto_toroku_bango", "left")
 
 
 def live_odds_for_runners(src: Sources, live_odds: str) -> DataFrame:
@@ -123,22 +124,25 @@ def live_odds_for_runners(src: Sources, live_odds: str) -> DataFrame:
 def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     """All runner inputs joined, before the final projection of the runner mart.
 
+    Three exchanges of the entry rows: race id (results, card, then the selected workout's
+    ranks, points, bands and tip marks as windows within the race), horse id (previous start
+    and pedigree), runner id (partner lookup, comments, live odds).  Ranks are taken over
+    the entries themselves, before pedigree rows are joined, so a repeated pedigree row does
+    not change anyone's rank.
+
     `live_odds='all'` keeps every announcement (several announcements multiply the entry);
     `'latest'` keeps the latest announcement per runner.
     """
-    frame = runner_race_frame(src)
+    frame = marks.with_marks(workout.with_selected_slot(runner_race_frame(src)))
     frame = with_previous_start_and_pedigree(frame, src.ket)
-    frame = with_selection_and_marks(frame)
     lookup = partner.asof_partner_join(src.den2, src.den1).select(
         "race_code_uma_kol",
         F.col("race_code_uma_kol_partner"),
         F.col("race_code_kol_partner"),
         F.col("kyoso_joken_kubun").alias("partner_kyoso_joken_kubun"))
-    com = src.com1
-    frame = (frame.join(lookup, "race_code_uma_kol", "left")
-             .join(com, "race_code_uma_kol", "left")
-             .join(live_odds_for_runners(src, live_odds), "race_code_uma_kol", "left"))
-    return frame
+    return (frame.join(lookup, "race_code_uma_kol", "left")
+            .join(src.com1, "race_code_uma_kol", "left")
+            .join(live_odds_for_runners(src, live_odds), "race_code_uma_kol", "left"))
 
 
 def _ids() -> list[Column]:
@@ -284,13 +288,16 @@ def mart_runner_columns(now: Column) -> list[Column]:
 
 
 def use_wide_plan_settings(spark) -> None:
-    """Settings the wide runner plans need.
+    """Settings the runner plans rely on.
 
     Catalyst's constraint propagation grows exponentially with the number of aliased
     columns in one projection (several hundred here), which stalls optimisation of any
     filter or join placed above it; filters are still pushed down without it.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    # Runner-keyed sides are joined on (race id, runner id) to entries already hash
+    # partitioned by race id; let the join accept that partitioning on the leading key.
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def mart_runner(src: Sources, now: _dt.datetime | None = None, live_odds: str = "all") -> DataFrame:
@@ -307,7 +314,6 @@ def mart_workout(entries: DataFrame) -> DataFrame:
     slots = workout.unpivot_slots(entries)
     jvd = race.jvd_venue("keibajo_code")
     rid = race.jvd_race_id("kaisai_nengappi", jvd, "kaisai_kaiji", "kaisai_nichiji", "race_num")
-    from furlong.functions.columns import parse_ymd
     return slots.select(
         F.concat("race_code_uma_kol", "chokyo_data_kubun").alias("race_code_uma_chokyodatakubun_kol"),
         "race_code_uma_kol",
@@ -413,9 +419,3 @@ def mart_trainer_rider(details: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "total_tansho_haraimodoshi", "total_fukusho_haraimodoshi",
         "count_1chaku", "count_2chaku", "count_3chaku", "count_4chaku_ika", "count_total_races",
     )
-
-
-def trailing_years_filter(ts: Column, as_of_instant: Column, years: int = 3) -> Column:
-    """Start in Tokyo calendar years Y-years..Y-1 of an instant column (for SQL-style use)."""
-    y = tokyo_year(as_of_instant)
-    return (F.year(ts) >= y - years) & (F.year(ts) <= y - 1)

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.export import delta as D
+from furlong.export import fs
 from furlong.export import jobs as X
 from furlong.export.sink import csv_chunk_sink, read_back_counts
-from furlong.functions import codes
-from furlong.functions.columns import decode, parse_int, race_prefix
+from furlong.functions.columns import parse_int, parse_ymd, race_prefix
 from furlong.operators import marks, partner, race, runner, workout
 from furlong.plans import marts
 from furlong.session import run_folder
 from furlong.sources.scan import Sources, source_scan
+from furlong.sources.schemas import JOB_LOG
 from furlong.streaming import events
 
 # Fixed reference instant of the trailing-years record: its Tokyo year is 2025, so the
@@ -138,7 +139,6 @@ def write_race_table(spark: SparkSession, races: DataFrame, path: str) -> DataFr
     still split over several tasks.  Column descriptions travel in the Parquet schema
     metadata; the table description is a small text file beside the data.
     """
-    from furlong.export import fs
     day = F.to_date("hasso_date")
     table = races.select("*", day.alias("hasso_day"))
     for name, text in RACE_COLUMN_DESCRIPTIONS.items():
@@ -398,7 +398,6 @@ def q_workout_slots_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_unpivot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    from furlong.functions.columns import parse_ymd
     slots = workout.unpivot_slots(_src(spark, data_dir).den2)
     rid = race.jvd_race_id("kaisai_nengappi", race.jvd_venue("keibajo_code"), "kaisai_kaiji", "kaisai_nichiji", "race_num")
     return slots.select(
@@ -487,7 +486,6 @@ def q_change_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "change_events")
     events.run_change_event_stream(spark, data_dir, f"{root}/events", f"{root}/checkpoint",
                                    file_glob="source_job_log.parquet")
-    from furlong.sources.schemas import JOB_LOG
     return spark.read.schema(JOB_LOG).parquet(f"{root}/events")
 
 
@@ -521,7 +519,6 @@ def q_refresh_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "refresh")
     events.run_refresh_on_change(spark, data_dir, f"{root}/checkpoint", refresh_job(spark, data_dir, root),
                                  f"{root}/runs", file_glob="source_job_log.parquet")
-    from furlong.export import fs
     if not fs.exists(spark, f"{root}/runs"):
         return spark.createDataFrame([], REFRESH_REPORT_SCHEMA)
     return spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(f"{root}/runs")
