@@ -20,6 +20,7 @@ from furlong.export.sink import csv_chunk_sink, read_back_counts
 from furlong.functions.columns import parse_int, parse_ymd, race_prefix
 from furlong.operators import marks, partner, race, runner, workout
 from furlong.plans import marts
+from furlong.plans.tables import replace_table
 from furlong.session import run_folder
 from furlong.sources.scan import Sources, source_scan
 from furlong.sources.schemas import JOB_LOG
@@ -115,38 +116,9 @@ def q_mart_trainer_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_trainer_rider(marts.trainer_rider_rows(_src(spark, data_dir)), TRAINER_RECORD_AS_OF)
 
 
-# Table and column descriptions attached to the partitioned race table.
-RACE_TABLE_DESCRIPTION = "One labelled row per race card: ids, names, decoded codes, distance class and course flags."
-RACE_COLUMN_DESCRIPTIONS = {
-    "race_code_kol": "race id of the card feed (16 characters)",
-    "race_code_jvd": "race id of the JV-Data family",
-    "hasso_date": "start date-time, Tokyo wall clock",
-    "hasso_day": "start day (partition)",
-    "keibajo_code_jvd": "JV-Data venue code",
-    "keibajo_code_kol": "venue code of the card feed",
-    "kaiji": "meeting number",
-    "keibajo_straight_long_flag": "long home straight",
-    "created": "row created",
-    "modified": "row modified",
-}
-
-
 def write_race_table(spark: SparkSession, races: DataFrame, path: str) -> DataFrame:
-    """Replace the race table at `path`, partitioned by start day, and report rows per day.
-
-    Rows are range-partitioned by (day, race id) before writing: each task covers a run of
-    consecutive days, so a day is usually one file, and a day with very many races is
-    still split over several tasks.  Column descriptions travel in the Parquet schema
-    metadata; the table description is a small text file beside the data.
-    """
-    day = F.to_date("hasso_date")
-    table = races.select("*", day.alias("hasso_day"))
-    for name, text in RACE_COLUMN_DESCRIPTIONS.items():
-        table = table.withMetadata(name, {"comment": text})
-    (table.repartitionByRange("hasso_day", "race_code_kol")
-     .write.mode("overwrite").partitionBy("hasso_day").parquet(path))
-    fs.write_text(spark, f"{path}/_TABLE_DESCRIPTION", RACE_TABLE_DESCRIPTION)
-    stored = spark.read.parquet(path)
+    """Replace the race table at `path`, partitioned by start day; rows per stored day."""
+    stored = replace_table(spark, races, path, "race", partition_by_start_day=True)
     return stored.groupBy("hasso_day").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
@@ -495,20 +467,17 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str) -> callable:
     def refresh(batch_id: int, n_events: int) -> dict:
         s = _src(spark, data_dir)
         built = f"{root}/marts/{batch_id}"
-        schedule = marts.mart_schedule(s.den1)
-        races = marts.mart_race(s.den1, s.sei1)
-        runners = marts.mart_runner(s)
-        schedule.write.parquet(f"{built}/schedule")
-        races.write.parquet(f"{built}/race")
-        runners.write.parquet(f"{built}/race_uma")
-        marts.mart_workout(s.den2).write.parquet(f"{built}/race_uma_chokyo")
-        details = marts.mart_runner_details(spark.read.parquet(f"{built}/race_uma"), spark.read.parquet(f"{built}/race"))
-        details.write.parquet(f"{built}/race_uma_details")
-        marts.mart_trainer_rider(spark.read.parquet(f"{built}/race_uma_details"), TRAINER_RECORD_AS_OF) \
-            .write.parquet(f"{built}/cross_kijosha_chokyoshi")
-        sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(spark.read.parquet(f"{built}/schedule")),
+        schedule = replace_table(spark, marts.mart_schedule(s.den1), f"{built}/schedule", "schedule")
+        races = replace_table(spark, marts.mart_race(s.den1, s.sei1), f"{built}/race", "race", True)
+        runners = replace_table(spark, marts.mart_runner(s), f"{built}/race_uma", "race_uma", True)
+        replace_table(spark, marts.mart_workout(s.den2), f"{built}/race_uma_chokyo", "race_uma_chokyo")
+        replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
+                      f"{built}/race_uma_details", "race_uma_details", True)
+        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s), TRAINER_RECORD_AS_OF),
+                      f"{built}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
+        sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(schedule),
                              f"{root}/state/schedule", f"{root}/exports")
-        rac = X.run_export(spark, X.RACE, X.dated_rows(spark.read.parquet(f"{built}/race")),
+        rac = X.run_export(spark, X.RACE, X.dated_rows(races.drop("hasso_day")),
                            f"{root}/state/race", f"{root}/exports")
         return {"schedule_rows": int(sched.manifest.count()), "schedule_files": len(sched.files),
                 "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
