@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,14 +44,21 @@ def source_scan(spark: SparkSession, root: str, name: str, validate: bool = True
 
 @dataclass
 class Sources:
-    """The eight racing sources of one data root, read lazily with declared schemas."""
+    """The racing sources of one data root, read with declared schemas.
+
+    Each table is validated and listed once per instance; later uses share the same
+    DataFrame, so a large table's files are not listed again for every operator.
+    """
 
     spark: SparkSession
     root: str
     validate: bool = True
+    _frames: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name: str) -> DataFrame:
-        return source_scan(self.spark, self.root, name, self.validate)
+        if name not in self._frames:
+            self._frames[name] = source_scan(self.spark, self.root, name, self.validate)
+        return self._frames[name]
 
     @property
     def den1(self) -> DataFrame:
