@@ -71,7 +71,26 @@ _RESULT_FOR_RUNNERS = (["track_code1_dirtsiba"]
                        + [f"fukusho{k}_{p}" for k in range(1, 6) for p in ("umaban", "haraimodoshikin")])
 
 
-def runner_race_frame(src: Sources) -> DataFrame:
+COPIES = "_copies"
+COPY = "_copy"
+
+
+def collapse_copies(entries: DataFrame) -> DataFrame:
+    """Exact repeated entry rows become one row with their count in `_copies`.
+
+    The count is a plain aggregate, combined map-side before the shuffle, so however many
+    re-deliveries of one entry arrive, they never gather in one task; windows then weigh
+    each row by its count and `expand_copies` restores the rows at the end.
+    """
+    return entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(frame: DataFrame) -> DataFrame:
+    """One row per original copy again, numbered 1.. in `_copy` (a per-row generator)."""
+    return frame.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES))).alias(COPY))
+
+
+def runner_race_frame(src: Sources, entries: DataFrame | None = None) -> DataFrame:
     """Entries with their runner result, forecast odds, card and race result, plus start time,
     distance, distance class and surface label.
 
@@ -85,7 +104,8 @@ def runner_race_frame(src: Sources) -> DataFrame:
     card = src.den1.select("race_code_kol", *_CARD_FOR_RUNNERS)
     res = src.sei1.select("race_code_kol", *_RESULT_FOR_RUNNERS)
     card_res = card.join(res, "race_code_kol", "left")
-    entries = (src.den2.withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
+    entries = ((src.den2 if entries is None else entries)
+               .withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
                .repartition("race_code_kol"))
     keys = ["race_code_kol", "race_code_uma_kol"]
     joined = (entries.join(sei2, keys, "left").join(odds, keys, "left")
@@ -124,6 +144,7 @@ def live_odds_for_runners(src: Sources, live_odds: str) -> DataFrame:
 def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     """All runner inputs joined, before the final projection of the runner mart.
 
+    Exact repeated entry rows are handled once with their count (see `collapse_copies`).
     Three exchanges of the entry rows: race id (results, card, then the selected workout's
     ranks, points, bands and tip marks as windows within the race), horse id (previous start
     and pedigree), runner id (partner lookup, comments, live odds).  Ranks are taken over
@@ -133,16 +154,25 @@ def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     `live_odds='all'` keeps every announcement (several announcements multiply the entry);
     `'latest'` keeps the latest announcement per runner.
     """
-    frame = marks.with_marks(workout.with_selected_slot(runner_race_frame(src)))
+    frame = runner_race_frame(src, collapse_copies(src.den2))
+    frame = marks.with_marks(workout.with_selected_slot(frame), weight=COPIES)
     frame = with_previous_start_and_pedigree(frame, src.ket)
     lookup = partner.asof_partner_join(src.den2, src.den1).select(
         "race_code_uma_kol",
         F.col("race_code_uma_kol_partner"),
         F.col("race_code_kol_partner"),
         F.col("kyoso_joken_kubun").alias("partner_kyoso_joken_kubun"))
-    return (frame.join(lookup, "race_code_uma_kol", "left")
-            .join(src.com1, "race_code_uma_kol", "left")
-            .join(live_odds_for_runners(src, live_odds), "race_code_uma_kol", "left"))
+    frame = (frame.join(lookup, "race_code_uma_kol", "left")
+             .join(src.com1, "race_code_uma_kol", "left")
+             .join(live_odds_for_runners(src, live_odds), "race_code_uma_kol", "left"))
+    # Copies sit next to each other in the previous-start order: the first copy follows
+    # the horse's previous start, each further copy follows its own twin.
+    own = {"bataiju_zensou": "bataiju", "kyori_zensou": "kyori", "kyori_kubun_zensou": "kyori_kubun",
+           "track_code1_label_dirtsiba_zensou": "track_code1_dirtsiba_label"}
+    expanded = expand_copies(frame)
+    return expanded.select(
+        *[c for c in expanded.columns if c not in own],
+        *[F.when(F.col(COPY) == 1, F.col(lag)).otherwise(F.col(mine)).alias(lag) for lag, mine in own.items()])
 
 
 def _ids() -> list[Column]:

@@ -427,6 +427,13 @@ def q_csv_chunk_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back_counts(spark, out)
 
 
+def q_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race rows the race export sets aside, with the reason: no JV-Data key (local venue),
+    a key carried by rows of different content, or no start date for the file name."""
+    _, rejects = D.quarantine(X.RACE.hashed(race_export_rows(spark, data_dir)), "race_code_jvd", ["hasso_date"])
+    return rejects.select("race_code_kol", "race_code_jvd", "reason")
+
+
 def _export(spark: SparkSession, spec: X.ExportSpec, rows: DataFrame, key: str) -> DataFrame:
     root = run_folder(spark, f"export_{spec.table}")
     res = X.run_export(spark, spec, rows, f"{root}/state", f"{root}/out")
