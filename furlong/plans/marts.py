@@ -85,9 +85,9 @@ def collapse_copies(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def expand_copies(frame: DataFrame) -> DataFrame:
+def expand_copies(frame: DataFrame, count: str = COPIES) -> DataFrame:
     """One row per original copy again, numbered 1.. in `_copy` (a per-row generator)."""
-    return frame.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES))).alias(COPY))
+    return frame.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count))).alias(COPY))
 
 
 def runner_race_frame(src: Sources, entries: DataFrame | None = None) -> DataFrame:
@@ -165,8 +165,13 @@ def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     frame = (frame.join(lookup, "race_code_uma_kol", "left")
              .join(src.com1, "race_code_uma_kol", "left")
              .join(live_odds_for_runners(src, live_odds), "race_code_uma_kol", "left"))
-    # Copies sit next to each other in the previous-start order: the first copy follows
-    # the horse's previous start, each further copy follows its own twin.
+    return expand_with_previous_start(frame)
+
+
+def expand_with_previous_start(frame: DataFrame) -> DataFrame:
+    """Expand collapsed copies of rows that carry a previous start computed over the
+    collapsed rows.  Copies sit next to each other in the previous-start order: the first
+    copy follows the horse's previous start, each further copy follows its own twin."""
     own = {"bataiju_zensou": "bataiju", "kyori_zensou": "kyori", "kyori_kubun_zensou": "kyori_kubun",
            "track_code1_label_dirtsiba_zensou": "track_code1_dirtsiba_label"}
     expanded = expand_copies(frame)

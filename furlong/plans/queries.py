@@ -152,34 +152,47 @@ def q_partner_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mark_rows(spark: SparkSession, data_dir: str, with_odds: bool) -> DataFrame:
-    """Entries once per matching pedigree row, with the selected slot, partitioned by race."""
+    """Entries counted once per matching pedigree row, with the selected slot, hash
+    partitioned by race.  Repeated entry rows and repeated pedigree rows are collapsed into
+    one row with a weight `_w` (copies x pedigree rows): windows weigh rows by it and the
+    result is expanded back, so a large group of copies never sits in one task."""
     s = _src(spark, data_dir)
-    ket = s.ket.select(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
-    rows = s.den2.join(ket, "ketto_toroku_bango", "left")
+    ket = (s.ket.groupBy(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
+           .agg(F.count(F.lit(1)).alias("_ket_rows")))
+    rows = (marts.collapse_copies(s.den2).join(ket, "ketto_toroku_bango", "left")
+            .withColumn("_w", F.col(marts.COPIES) * F.coalesce(F.col("_ket_rows"), F.lit(1))))
     if with_odds:
         rows = rows.join(s.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol"), "race_code_uma_kol", "left")
     rows = rows.withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
     return workout.with_selected_slot(rows).repartition("race_code_kol")
 
 
+def _marked(spark: SparkSession, data_dir: str, with_odds: bool) -> DataFrame:
+    rows = _mark_rows(spark, data_dir, with_odds)
+    m = marks.with_marks(rows, weight="_w") if with_odds else rows.select(
+        "*", *marks.cohort_rank_columns("_w")).select("*", *marks.workout_point_columns())
+    return marts.expand_copies(m, "_w")
+
+
 def q_cohort_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mark_rows(spark, data_dir, False).select("race_code_uma_kol", *marks.cohort_rank_columns())
+    return _marked(spark, data_dir, False).select(
+        "race_code_uma_kol", "hanro_4f_rank", "hanro_1f_rank", "wood_6f_rank", "wood_1f_rank")
 
 
 def q_workout_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = _mark_rows(spark, data_dir, False).select("*", *marks.cohort_rank_columns())
-    return ranked.select("race_code_uma_kol", *marks.workout_point_columns())
+    return _marked(spark, data_dir, False).select(
+        "race_code_uma_kol", "shirushi_hanro_4f_flag", "shirushi_hanro_1f_flag", "shirushi_wood_6f_flag",
+        "shirushi_wood_1f_flag", "shirushi_point")
 
 
 def q_band_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marks.with_marks(_mark_rows(spark, data_dir, True))
-    return m.select("race_code_uma_kol", "yosou_tansho_ninkijun_num", "yosou_tansho_odds_float",
-                    "shirushi_kubun_yosou_tansho_ninkijun", "shirushi_kubun_rank")
+    return _marked(spark, data_dir, True).select(
+        "race_code_uma_kol", "yosou_tansho_ninkijun_num", "yosou_tansho_odds_float",
+        "shirushi_kubun_yosou_tansho_ninkijun", "shirushi_kubun_rank")
 
 
 def q_tip_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marks.with_marks(_mark_rows(spark, data_dir, True))
-    return m.select("race_code_uma_kol", "shirushi_shirushi_label", "shirushi_shirushi_num")
+    return _marked(spark, data_dir, True).select("race_code_uma_kol", "shirushi_shirushi_label", "shirushi_shirushi_num")
 
 
 # ------------------------------------------------------------------ runner joins
@@ -266,8 +279,10 @@ def q_travel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _previous_start_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = marts.runner_race_frame(_src(spark, data_dir))
-    return frame.select("*", *runner.previous_start_columns())
+    """Entries with their previous start; repeated entry rows are lagged once and expanded."""
+    s = _src(spark, data_dir)
+    frame = marts.runner_race_frame(s, marts.collapse_copies(s.den2))
+    return marts.expand_with_previous_start(frame.select("*", *runner.previous_start_columns()))
 
 
 def q_previous_start(spark: SparkSession, data_dir: str) -> DataFrame:
