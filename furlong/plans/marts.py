@@ -5,6 +5,7 @@ not use, pushes filters into the Parquet scans and AQE picks broadcast or sort-m
 from measured sizes.  Joins are grouped by key so each shuffle of the large entry table is
 reused by the windows that follow it:
 
+    all columns: exact re-deliveries collapsed to one row with a count (map-side first)
     race id    : runner result and forecast odds (joined on race id + runner id), card and
                  race result, then workout ranks, points, bands and tip marks (windows
                  within a race)
@@ -144,8 +145,8 @@ def live_odds_for_runners(src: Sources, live_odds: str) -> DataFrame:
 def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     """All runner inputs joined, before the final projection of the runner mart.
 
-    Exact repeated entry rows are handled once with their count (see `collapse_copies`).
-    Three exchanges of the entry rows: race id (results, card, then the selected workout's
+    Exact repeated entry rows are handled once with their count (see `collapse_copies`,
+    itself one exchange).  Then three exchanges of the entry rows: race id (results, card, then the selected workout's
     ranks, points, bands and tip marks as windows within the race), horse id (previous start
     and pedigree), runner id (partner lookup, comments, live odds).  Ranks are taken over
     the entries themselves, before pedigree rows are joined, so a repeated pedigree row does

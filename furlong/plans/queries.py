@@ -9,6 +9,7 @@ shared checkpoint folder (`spark.checkpoint.dir`).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -483,9 +484,11 @@ def q_change_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(JOB_LOG).parquet(f"{root}/events")
 
 
-def refresh_job(spark: SparkSession, data_dir: str, root: str) -> callable:
+def refresh_job(spark: SparkSession, data_dir: str, root: str,
+                export_details: bool = False) -> Callable[[int, int], dict]:
     """The work done per accepted change: rebuild every mart into the run folder, then export
-    the schedule and race deltas against their persistent state under `root`."""
+    the schedule and race deltas against their persistent state under `root` (and, when
+    `export_details` is set, the runner-details delta as well)."""
     def refresh(batch_id: int, n_events: int) -> dict:
         s = _src(spark, data_dir)
         built = f"{root}/marts/{batch_id}"
@@ -501,8 +504,14 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str) -> callable:
                              f"{root}/state/schedule", f"{root}/exports")
         rac = X.run_export(spark, X.RACE, X.dated_rows(races.drop("hasso_day")),
                            f"{root}/state/race", f"{root}/exports")
-        return {"schedule_rows": int(sched.manifest.count()), "schedule_files": len(sched.files),
-                "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
+        report = {"schedule_rows": int(sched.manifest.count()), "schedule_files": len(sched.files),
+                  "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
+        if export_details:
+            det = X.run_export(spark, X.DETAILS, X.dated_rows(marts.mart_runner_details(
+                marts.mart_runner(s, live_odds="latest"), races.drop("hasso_day"))),
+                f"{root}/state/race_uma_details", f"{root}/exports")
+            report.update(details_rows=int(det.manifest.count()), details_files=len(det.files))
+        return report
     return refresh
 
 

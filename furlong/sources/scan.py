@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.sources.schemas import SOURCES
 
 
+# Odds tables shared by every environment.
+ODDS_TABLES = ("races_uma_odds_kol", "races_uma_odds_jvd_new")
+
+
 class SchemaMismatch(ValueError):
     """A stored source does not carry the declared columns and types."""
 
@@ -46,6 +50,10 @@ def source_scan(spark: SparkSession, root: str, name: str, validate: bool = True
 class Sources:
     """The racing sources of one data root, read with declared schemas.
 
+    The card, entry, result, pedigree and comment feeds live under `root`, which differs
+    per environment (production, staging); both odds tables are shared by all
+    environments and may live under their own `odds_root`.
+
     Each table is validated and listed once per instance; later uses share the same
     DataFrame, so a large table's files are not listed again for every operator.
     """
@@ -53,11 +61,13 @@ class Sources:
     spark: SparkSession
     root: str
     validate: bool = True
+    odds_root: str | None = None
     _frames: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = source_scan(self.spark, self.root, name, self.validate)
+            root = self.odds_root if (self.odds_root and name in ODDS_TABLES) else self.root
+            self._frames[name] = source_scan(self.spark, root, name, self.validate)
         return self._frames[name]
 
     @property
