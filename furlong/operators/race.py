@@ -24,7 +24,7 @@ def jvd_race_id(date: str | Column, jvd_code: Column, kaiji: str | Column, nichi
     return F.concat(col(date), jvd_code, col(kaiji), col(nichiji), col(race_num))
 
 
-def venue_columns(df: DataFrame) -> list[Column]:
+def venue_columns() -> list[Column]:
     """JV-Data venue code and name and race id of card rows."""
     jvd = jvd_venue("keibajo_code")
     return [
@@ -113,7 +113,7 @@ def mart_race_columns(now: Column) -> list[Column]:
     """The 56 columns of the race mart over card rows left-joined with their result."""
     kyori = parse_int("kyori")
     jvd = jvd_venue("keibajo_code")
-    lab ={name: c for name, c in zip(
+    lab = {name: c for name, c in zip(
         ["chuo", "grade", "handicap", "age", "klass", "jump", "surface", "direction", "inout",
          "rail", "weather", "going", "pace_f", "pace_a", "jpn"], race_label_columns())}
     flags = course_flag_columns(kyori)

@@ -342,6 +342,24 @@ def mart_runner(src: Sources, now: _dt.datetime | None = None, live_odds: str =
     return with_runner_features(runner_frame(src, live_odds)).select(*mart_runner_columns(run_instant(now)))
 
 
+def latest_deliveries(entries: DataFrame) -> DataFrame:
+    """The latest delivery of each runner id (greatest `modified`; rows equal in runner id and
+    `modified` are copies and count once).  The latest instant per runner is a map-side
+    combinable max; the semi-join back is on (runner id, instant)."""
+    latest = entries.groupBy("race_code_uma_kol").agg(F.max("modified").alias("modified"))
+    picked = entries.join(latest, ["race_code_uma_kol", "modified"], "left_semi")
+    return picked.dropDuplicates(["race_code_uma_kol", "modified"])
+
+
+def mart_runner_latest(src: Sources, now: _dt.datetime | None = None) -> DataFrame:
+    """The runner table with one row per runner id: the latest delivery of the entry, one row
+    per distinct pedigree record and the latest live-odds announcement."""
+    latest = Sources(src.spark, src.root, src.validate, src.odds_root)
+    latest._frames["kol_den2"] = latest_deliveries(src.den2)
+    latest._frames["kol_ket"] = src.ket.dropDuplicates(["ketto_toroku_bango_kol"])
+    return mart_runner(latest, now, live_odds="latest")
+
+
 # ---------------------------------------------------------------- workout, details, cross-tab
 
 

@@ -46,8 +46,7 @@ def q_source_scan(spark: SparkSession, data_dir: str, name: str = "kol_den1") ->
 
 def q_venue_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     card = _src(spark, data_dir).den1
-    v = race.venue_columns(card)
-    return card.select("race_code_kol", F.col("keibajo_code").alias("keibajo_code_kol"), *v[:2], v[2])
+    return card.select("race_code_kol", F.col("keibajo_code").alias("keibajo_code_kol"), *race.venue_columns())
 
 
 def q_race_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +99,10 @@ def q_mart_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_runner(_src(spark, data_dir))
 
 
+def q_mart_runner_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.mart_runner_latest(_src(spark, data_dir))
+
+
 def q_mart_workout(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_workout(_src(spark, data_dir).den2)
 

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", app: str = "furlong", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC session zone).
 
-    On a cluster, submit with the cluster's own master and `spark.checkpoint.dir`; the
-    defaults here only fill what is unset.
+    Extra settings are keyword arguments with dots written as double underscores, e.g.
+    `spark__sql__shuffle__partitions="400"`.  On a cluster, submit with the cluster's own
+    master and `spark.checkpoint.dir`.
     """
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.sql.adaptive.enabled", "true")

@@ -15,16 +15,16 @@ def card(spark, **kw):
 
 def test_venue_ids_central_venue(spark):
     df = card(spark)
-    assert one(df.select(*race.venue_columns(df)), "keibajo_code_jvd", "keibajo_name", "race_code_jvd") == \
+    assert one(df.select(*race.venue_columns()), "keibajo_code_jvd", "keibajo_name", "race_code_jvd") == \
         ("06", "中山", "2024010706010211")
 
 
 def test_unknown_venue_gives_null_ids(spark):
     df = card(spark, keibajo_code="42")
-    assert one(df.select(*race.venue_columns(df)), "keibajo_code_jvd", "keibajo_name", "race_code_jvd") == (None, None, None)
+    assert one(df.select(*race.venue_columns()), "keibajo_code_jvd", "keibajo_name", "race_code_jvd") == (None, None, None)
     # exact text: ' 5' and '5' are not '05'
     df = card(spark, keibajo_code="5")
-    assert one(df.select(*race.venue_columns(df)), "keibajo_code_jvd") == (None,)
+    assert one(df.select(*race.venue_columns()), "keibajo_code_jvd") == (None,)
 
 
 def test_race_name_open_class_with_grade(spark):
