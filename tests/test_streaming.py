@@ -36,3 +36,32 @@ def test_stream_resumes_without_loss_or_repeats(spark, root):
     got = sorted(r["insert_id"] for r in spark.read.schema(JOB_LOG).parquet(sink).collect())
     want = sorted(r["insert_id"] for r in events.change_event_filter(spark.read.schema(JOB_LOG).parquet(src)).collect())
     assert got == want and first <= len(want)
+
+
+def test_refresh_resumes_without_resending(spark, root):
+    import shutil
+
+    from furlong.plans.queries import refresh_job
+    from furlong.sources.schemas import SOURCES
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    data = os.path.join(work, "data")
+    os.makedirs(data)
+    for t in SOURCES:
+        if t != "source_job_log":
+            shutil.copy(os.path.join(root, "sf0.001", f"{t}.parquet"), data)
+    log = pq.read_table(os.path.join(root, "sf0.001", "source_job_log.parquet"))
+    logs = os.path.join(work, "log")
+    os.makedirs(logs)
+    half = log.num_rows // 2
+    pq.write_table(log.slice(0, half), os.path.join(logs, "part-0.parquet"))
+    state, ckpt, runs = os.path.join(work, "job"), os.path.join(work, "ckpt"), os.path.join(work, "runs")
+    job = refresh_job(spark, data, state)
+    events.run_refresh_on_change(spark, logs, ckpt, job, runs)
+    first = spark.read.parquet(runs).collect()
+    pq.write_table(log.slice(half), os.path.join(logs, "part-1.parquet"))
+    events.run_refresh_on_change(spark, logs, ckpt, job, runs)
+    events.run_refresh_on_change(spark, logs, ckpt, job, runs)
+    reports = sorted(spark.read.parquet(runs).collect(), key=lambda r: r["batch_id"])
+    assert len(first) == 1 and first[0]["race_rows"] > 0 and first[0]["schedule_rows"] > 0
+    assert len(reports) == 2 and reports[1]["race_rows"] == 0 and reports[1]["schedule_files"] == 0
