@@ -385,17 +385,18 @@ def mart_workout(entries: DataFrame) -> DataFrame:
 
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left equi-join where rows with a NULL key bypass the shuffle.
+    """Left equi-join in which rows with a NULL key are spread over all partitions.
 
     NULL keys never match, but a sort-merge join would still hash all of them into one
     partition; when a large share of rows has no key (local venues) that one task would
-    carry them all.  They are unioned back with NULL right-hand columns instead.
+    carry them all.  Such rows join on a substitute key instead: a text no real key can
+    equal (it starts with a NUL character) built from a hash of the whole row, so they
+    spread evenly and still find no partner.  One join, one pass over the left side.
     """
-    right_cols = [c for c in right.columns if c != key]
-    matched = left.filter(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.filter(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return matched.unionByName(unmatched)
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    keyed = left.withColumn("_join_key", F.coalesce(F.col(key), spread))
+    other = right.withColumnRenamed(key, "_join_key")
+    return keyed.join(other, "_join_key", "left").drop("_join_key")
 
 
 def mart_runner_details(runners: DataFrame, races: DataFrame) -> DataFrame:
