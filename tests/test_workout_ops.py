@@ -89,5 +89,6 @@ def test_wide_slot1_effort_quirk(spark):
 
 
 def test_rider_kind_and_jockey_match(spark):
-    df = selected(entry(spark, chokyo1_flag="1", chokyo1_kijosha="武豊　", kishumei_ryakusho=" 武豊"))
+    # made-up rider name, with the trailing ideographic space the feed sometimes carries
+    df = selected(entry(spark, chokyo1_flag="1", chokyo1_kijosha="試験騎手　", kishumei_ryakusho=" 試験騎手"))
     assert one(df.select(*workout.workout_rider_columns()), "*") == ("騎手", "はい")
