@@ -27,7 +27,7 @@ from furlong.sources.scan import Sources, source_scan
 from furlong.sources.schemas import JOB_LOG
 from furlong.streaming import events
 
-# Fixed reference instant of the trailing-years record: its Tokyo year is 2025, so the
+# Fixed instant for the trailing-years record: its Tokyo year is 2025, so the
 # record covers the calendar years 2022-2024.
 TRAINER_RECORD_AS_OF = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
 
