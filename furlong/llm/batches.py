@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F, types as T
 
+from furlong.export.fs import delete_own
 from furlong.session import run_folder
 
 #: Text bytes handed to an operator at once; one longer document forms a block of its own.
@@ -51,9 +52,36 @@ def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[bytes]], lis
     return rows.mapInArrow(run, schema)
 
 
+class Scratch:
+    """Tables that one run of an operator writes to the shared work folder and reads back.
+
+    Later reads neither repeat the work nor depend on the executors that did it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self.folder = spark, run_folder(spark, purpose)
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Remove a table of this run that nothing reads any more."""
+        delete_own(self.spark, f"{self.folder}/{name}")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back: later reads neither repeat
-    the work nor depend on the executors that did it."""
-    path = f"{run_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """A table written to a work folder of its own and read back."""
+    return Scratch(df.sparkSession, purpose).store("table", df)
+
+
+def ordered_numbers(df: DataFrame, column: str) -> DataFrame:
+    """The values of a column with their `number` from 0 in ascending order, NULL first.
+
+    Ranges of values are counted apart, and the counts are added up; no task sees all rows.
+    """
+    part = stored(df.select(column).repartitionByRange(column).withColumn("part", F.spark_partition_id()), "numbers")
+    counts = part.groupBy("part").agg(F.count("*").alias("n"))
+    before = counts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
+    within = F.row_number().over(W.partitionBy("part").orderBy(column))
+    return part.join(before, "part").select(column, (F.col("before") + within - 1).alias("number"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from furlong.llm.batches import stored
+from furlong.llm.batches import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Only a count and a checksum of the links reach the driver.
     """
     x, y = links.columns
-    edges = stored(links.where(F.col(x) != F.col(y))
-                   .select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct(), "components")
+    scratch, step = Scratch(links.sparkSession, "components"), 0
+    edges = scratch.store("0", links.where(F.col(x) != F.col(y))
+                          .select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct())
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -31,4 +32,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         above = both.where("v > u").join(low, "u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct()
         low = above.groupBy("a").agg(F.min("b").alias("low"))
         below = above.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(below.union(low).distinct(), "components")
+        edges = scratch.store(str(step + 1), below.union(low).distinct())
+        scratch.drop(str(step))
+        step += 1

@@ -6,9 +6,17 @@ and returns one row per document (or per query vector) with digests of the opera
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import os
 
-from furlong.llm import simhash, suffix_dedup, toxicity
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
+
+from furlong.llm import (decontaminate, language, licences, multi_index, prefix_bpe, separator_scan, simhash, suffix_dedup,
+                         token_files, toxicity)
+from furlong.llm.batches import ordered_numbers, stored
+from furlong.session import run_folder
+
+#: The tokenizer of the token files, in the folder that TOKENIZER_DIR names.
+WORDS = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +45,69 @@ def q_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     found = suffix_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
     return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def q_leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item, the place and the edits."""
+    return decontaminate.leaked_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def q_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE, and decoded again."""
+    ranks = prefix_bpe.rank_file()
+    both = prefix_bpe.decode(prefix_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return both.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_definition() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORDS), encoding="utf-8") as f:
+        return f.read()
+
+
+def q_token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids as read back from block files written in the order of doc_id."""
+    path = f"{run_folder(spark, 'token-blocks')}/files"
+    token_files.write_blocks(token_files.encode_words(table(spark, data_dir, "documents"), tokenizer_definition(), end=1), path)
+    docs = stored(token_files.read_blocks(spark, path).select(
+        "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32")), "token-blocks")
+    files = docs.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    before = files.select("file", (F.sum("n").over(W.orderBy("file")) - F.col("n")).alias("before"))
+    within = F.sum("n_tokens").over(W.partitionBy("file").orderBy("place"))
+    return docs.join(before, "file").select(
+        "doc_id", (F.col("before") + within - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def q_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, by searching flat token files for end-of-document ids."""
+    end, docs = 49407, table(spark, data_dir, "documents")
+    path = f"{run_folder(spark, 'flat-tokens')}/files"
+    separator_scan.write_flat(token_files.encode_words(docs, tokenizer_definition(), kind="<u2"), path, end)
+    counts = separator_scan.count_tokens(spark, path, end)
+    return ordered_numbers(docs, "doc_id").join(counts, "number").select("doc_id", "number", "n_tokens", "start")
+
+
+def q_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    docs = table(spark, data_dir, "documents")
+    model = language.train(docs.where(fold(4) != 2))
+    return language.identify(docs, model).select("doc.doc_id", "lang_pred", "score").select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def q_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    words, base = F.col("phrases.word"), F.array_sort(F.array_distinct("phrases.label"))
+    every = F.array_sort(F.array_union("phrases.label", "templates.label"))
+    return licences.scan_licences(table(spark, data_dir, "documents")).select(
+        "doc.doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), F.concat_ws(",", base).alias("base_labels"),
+        F.concat_ws(",", every).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("templates.share"), F.lit(0.0))).alias("score"))
+
+
+def q_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return multi_index.nearest(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)

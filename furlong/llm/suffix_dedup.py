@@ -3,8 +3,8 @@
 A byte is removed if it lies in a string of `length` bytes that also starts somewhere else.  Most
 starts of such strings can be settled without sorting suffixes.  Each start has an anchor, the
 position of the smallest hashed 8-gram in the window behind it, so equal strings have equal
-anchors; the starts of one anchor form a range.  A range whose anchor is followed by `CORE` bytes
-found nowhere else holds no repeat, and ranges that agree in all their bytes repeat as a whole.
+anchors; the starts of one anchor form a range.  A range whose anchor is followed by half
+as many bytes found nowhere else holds no repeat, and ranges that agree in all their bytes repeat as a whole.
 Only ranges that agree in part remain.  They meet by anchor in bounded groups, where their
 suffixes are sorted: the previous and next smaller positions in suffix order give each start's
 longest earlier match, and the mirrored neighbours its longest later one.
@@ -19,10 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
-from furlong.llm.batches import map_texts, stored, text_bytes
+from furlong.llm.batches import Scratch, map_texts, text_bytes
 
-#: Bytes after an anchor that ranges must share to meet; at most `length`.
-CORE = 200
 #: Starts of a very long text that are looked at together.
 SEGMENT = 1 << 20
 #: Ranges of one anchor that are sorted in one group; the strings of larger groups are counted by digest.
@@ -82,13 +80,20 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _character(text: bytes, at: int, step: int) -> int:
+    """The nearest place from `at` on, in the direction of `step`, where a UTF-8 character starts."""
+    while 0 < at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
 def _doc() -> Column:
     """Rows are told apart by id and text, so that repeated or missing ids do no harm."""
     return F.struct("doc_id", F.xxhash64("text").alias("mark"))
 
 
 def _anchored(docs: DataFrame, length: int) -> DataFrame:
-    core = min(CORE, length)
+    core = length // 2
 
     def prepare():
         def find(texts: list[bytes]) -> list[pa.Array]:
@@ -161,38 +166,42 @@ def _counted_matches(ranges: DataFrame, length: int, keep_first: bool) -> DataFr
 
 def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False, group: int = GROUP) -> DataFrame:
     """Where strings of `length` bytes start that also start elsewhere: (doc, lo, hi), ends included."""
-    anchored = stored(_anchored(docs, length), "suffix-dedup")
-    cores = (anchored.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-             .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("mixed")))
-    shared = stored(anchored.join(cores, "core"), "suffix-dedup")
-    kinds = shared.groupBy("core", "whole", "mixed").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("first"))
+    scratch = Scratch(docs.sparkSession, "suffix-dedup")
+    anchored = scratch.store("anchored", _anchored(docs, length))
+    cores = scratch.store("cores", anchored.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+                          .where("n > 1").select("core", (F.col("a") != F.col("b")).alias("mixed")))
+    shared = scratch.store("shared", anchored.join(cores, "core"))
+    scratch.drop("anchored")
+    kinds = scratch.store("kinds", shared.groupBy("core", "whole", "mixed").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("first")).where("n > 1 or mixed"))
     several = shared.join(kinds.where("n > 1").select("core", "whole", "first"), ["core", "whole"])
     if keep_first:
         several = several.where(F.struct("doc", "lo", "hi") != F.col("first"))
     mixed = kinds.where("mixed").select("core", "first.*")
     sizes = mixed.groupBy("core").agg((F.count("*") > group).alias("large"))
     wanted = mixed.join(sizes, "core").groupBy("doc").agg(F.collect_list(F.struct("core", "lo", "hi", "large")).alias("at"))
-    ranges = stored(docs.select(_doc().alias("doc"), text_bytes().alias("text")).join(wanted, "doc")
+    ranges = scratch.store("ranges", docs.select(_doc().alias("doc"), text_bytes().alias("text")).join(wanted, "doc")
                     .select("doc", "text", F.inline("at"))
                     .select("core", "doc", "lo", "large",
-                            F.expr(f"substring(text, int(lo) + 1, int(hi - lo) + {length})").alias("bytes")), "suffix-dedup")
+                            F.expr(f"substring(text, int(lo) + 1, int(hi - lo) + {length})").alias("bytes")))
     return (several.select("doc", "lo", "hi")
             .union(_sorted_matches(ranges.where("not large"), length, keep_first))
             .union(_counted_matches(ranges.where("large"), length, keep_first)))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False, group: int = GROUP) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False, whole_characters: bool = False,
+                   group: int = GROUP) -> DataFrame:
     """Cut every byte covered by a `length`-byte string that also starts elsewhere in any text.
 
     With `keep_first`, the first occurrence stays (by doc_id, then position) and later ones go.
-    Matches never cross documents and are judged on the texts as given.  Returns all columns of
-    `docs` in the struct `doc`, and `kept` (the remaining bytes), n_bytes, n_removed and n_spans
+    Matches never cross documents and are judged on the texts as given.  With `whole_characters`,
+    no character is cut in two: those at the ends of a passage stay.  Returns all columns of `docs`
+    but text in the struct `doc`, and `kept` (the remaining bytes), n_bytes, n_removed and n_spans
     (maximal removed runs).  NULL texts count as empty; texts shorter than `length` stay whole.
     """
     spans = (repeated_spans(docs, length, keep_first, group).groupBy("doc")
              .agg(F.sort_array(F.collect_list(F.struct("lo", F.col("hi") + length))).alias("spans")))
-    rows = (docs.select(F.struct("*").alias("row"), _doc().alias("doc"), text_bytes().alias("text"))
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), _doc().alias("doc"), text_bytes().alias("text"))
             .join(spans, "doc", "left").select(F.col("row").alias("doc"), "text", "spans"))
     schema = rows.select("doc", F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_bytes"),
                          F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")).schema
@@ -208,6 +217,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False,
                     hi = np.maximum.accumulate(hi)
                     new = np.flatnonzero(lo[1:] > hi[:-1])
                     ends, begins = [0, *hi[new].tolist(), int(hi[-1])], [int(lo[0]), *lo[new + 1].tolist(), len(text)]
+                    if whole_characters:
+                        ends, begins = [_character(text, x, -1) for x in ends], [_character(text, x, 1) for x in begins]
                     kept, spans = b"".join(text[x:y] for x, y in zip(ends, begins)), len(new) + 1
                 for column, value in zip(out, (kept, len(text), len(text) - len(kept), spans)):
                     column.append(value)
