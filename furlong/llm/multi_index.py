@@ -90,7 +90,7 @@ def _best(query: np.ndarray, score: np.ndarray, vector: np.ndarray, k: int) -> n
     return order[rank < k]
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32, share: float = 0.6) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32, share: float = 0.55) -> DataFrame:
     """Each query's k nearest other vectors found: query_id, rank from 1, vec_id and score.
 
     `vectors` has vec_id (unique) and embedding; `is_query` is an SQL condition on vec_id.  `share`
@@ -117,51 +117,72 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32,
     cells.sizes = np.zeros(len(cells.halves[0]) * len(cells.halves[1]), np.int64)
     for row in index.groupBy("cell").count().collect():
         cells.sizes[row.cell] = row["count"]
-    queries = index.where(is_query)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            flags = [np.packbits(cells.visited(x, share)).tobytes() for x in (_matrix(b.column(1)) if b.num_rows else ())]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(flags, pa.binary())], ["vec_id", "x", "cells"])
+
+    queries = stored(index.where(is_query).select("vec_id", "x").repartition("vec_id")
+                     .mapInArrow(plan, "vec_id long, x array<double>, cells binary"), "multi-index")
     blocks, found = -(-queries.count() // QUERIES) or 1, None
     for i in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).select("vec_id", "x").toArrow()
-        ids = block["vec_id"].to_numpy()
-        q = _matrix(block["x"].combine_chunks()) if len(ids) else np.empty((0, x.shape[1]))
-        rows = _search(index, ids, q, cells, k, share)
+        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toArrow()
+        q = _matrix(block["x"].combine_chunks()) if len(block) else np.empty((0, x.shape[1]))
+        visits = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(len(q), -(-cells.sizes.size // 8))
+        rows = _search(index, block["vec_id"].to_numpy(), q, visits, k)
         found = rows if found is None else found.union(rows)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(index: DataFrame, ids: np.ndarray, queries: np.ndarray, cells: Cells, k: int, share: float) -> DataFrame:
-    """Each task's k best for every query of a block, from the index rows it reads."""
-    sent = index.sparkSession.sparkContext.broadcast((ids, queries, cells))
+def _search(index: DataFrame, ids: np.ndarray, queries: np.ndarray, visits: np.ndarray, k: int) -> DataFrame:
+    """Each task's k best for every query of a block, from the index rows it reads.
+
+    `visits` has a bit for each cell that a query visits.
+    """
+    sent = index.sparkSession.sparkContext.broadcast((ids, queries, visits))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, q, cells = sent.value
-        visits = np.array([cells.visited(x, share) for x in q]).reshape(len(q), -1)
+        ids, q, visits = sent.value
         least = np.full(len(q), -np.inf)
-        held = [np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)]
+        held: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        waiting = 0
+
+        def settle() -> None:
+            """Keep the k best so far; from then on only vectors that reach the last of them count."""
+            nonlocal held, waiting
+            joined = [np.concatenate(p) for p in zip(*held)]
+            kept = _best(*joined, k)
+            held, waiting = [tuple(p[kept] for p in joined)], 0
+            count = np.bincount(held[0][0], minlength=len(q))
+            full = np.flatnonzero(count >= k)
+            least[full] = held[0][1][np.cumsum(count)[full] - 1]
 
         def compare(own: np.ndarray, vec_ids: np.ndarray, x: np.ndarray) -> None:
-            nonlocal held
-            rough = q[own] @ x.T
-            bound = least[own] - 1e-9 * np.abs(np.where(np.isfinite(least[own]), least[own], 0)) - 1e-12
-            a, b = np.nonzero((rough >= bound[:, None]) & (ids[own][:, None] != vec_ids))
-            exact = np.concatenate([(q[own[a[i:i + PAIRS // 8]]] * x[b[i:i + PAIRS // 8]]).sum(axis=1)
-                                    for i in range(0, len(a) or 1, PAIRS // 8)])
-            new = [np.concatenate(p) for p in zip(held, (own[a], exact, vec_ids[b]))]
-            kept = _best(*new, k)
-            held = [p[kept] for p in new]
-            count = np.bincount(held[0], minlength=len(q))
-            full = np.flatnonzero(count >= k)
-            least[full] = held[1][np.cumsum(count)[full] - 1]
+            nonlocal waiting
+            bound = least[own]
+            bound = np.where(np.isfinite(bound), bound - 1e-9 * (1 + np.abs(bound)), bound)
+            a, b = np.nonzero(q[own] @ x.T >= bound[:, None])
+            other = ids[own[a]] != vec_ids[b]
+            a, b = own[a[other]], b[other]
+            exact = [(q[a[i:i + PAIRS // 8]] * x[b[i:i + PAIRS // 8]]).sum(axis=1) for i in range(0, len(a), PAIRS // 8)]
+            held.append((a, np.concatenate([np.empty(0), *exact]), vec_ids[b]))
+            waiting += len(a)
+            if waiting > PAIRS:
+                settle()
 
         for b in batches:
             vec_ids, x, cell = b.column(0).to_numpy(), _matrix(b.column(1)), b.column(2).to_numpy()
             for rows in np.split(np.arange(len(cell)), np.flatnonzero(np.diff(cell)) + 1) if len(cell) else ():
-                own = np.flatnonzero(visits[:, cell[rows[0]]])
+                at = int(cell[rows[0]])
+                own = np.flatnonzero(visits[:, at // 8] >> (7 - at % 8) & 1)
                 for i in range(0, len(rows), 1024):
                     part = rows[i:i + 1024]
                     for j in range(0, len(own), step := max(1, PAIRS // len(part))):
                         compare(own[j:j + step], vec_ids[part], x[part])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[held[0]], pa.int64()), pa.array(held[2], pa.int64()),
-                                          pa.array(held[1], pa.float64())], ["query_id", "vec_id", "score"])
+        settle()
+        yield pa.RecordBatch.from_arrays([pa.array(ids[held[0][0]], pa.int64()), pa.array(held[0][2], pa.int64()),
+                                          pa.array(held[0][1], pa.float64())], ["query_id", "vec_id", "score"])
 
     return index.mapInArrow(search, "query_id long, vec_id long, score double")
