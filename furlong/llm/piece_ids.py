@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
@@ -18,11 +18,12 @@ def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 class PieceIds(dict):
     """Numbers distinct pieces and keeps their ids in one flat array.
 
-    `encode` turns a list of pieces into their lists of ids.  Beyond `limit` pieces the table
+    `encode` turns a list of pieces into their ids, joined, and the number of ids of each.  Beyond `limit` pieces the table
     starts afresh, so that memory stays bounded; results don't depend on it.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], limit: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray | list[int], np.ndarray | list[int]]],
+                 limit: int = 600_000) -> None:
         super().__init__()
         self.encode, self.limit = encode, limit
         self._reset()
@@ -48,15 +49,14 @@ class PieceIds(dict):
         return gather(self.pool, self.starts[at], self.sizes[at])
 
     def _add(self) -> None:
-        found = self.encode(self.new)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        total, first = int(sizes.sum()), len(self) - len(found)
-        while self.used + total > len(self.pool):
+        ids, sizes = map(np.asarray, self.encode(self.new))
+        first = len(self) - len(self.new)
+        while self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
         while len(self) > len(self.sizes):
             self.sizes, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.sizes, self.starts))
-        self.pool[self.used:self.used + total] = [i for ids in found for i in ids]
+        self.pool[self.used:self.used + len(ids)] = ids
         self.sizes[first:len(self)] = sizes
         self.starts[first:len(self)] = self.used + np.cumsum(sizes) - sizes
-        self.used += total
+        self.used += len(ids)
         self.new = []

@@ -121,7 +121,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
         self.vocabulary, self.split = Vocabulary(ranks), regex.compile(split)
-        self.pieces = PieceIds(lambda new: [self.encode_piece(p.encode()) for p in new])
+        self.pieces = PieceIds(self._encode_pieces)
         self.bytes = np.frombuffer(b"".join(self.vocabulary.token), np.uint8)
         self.sizes = np.array([len(t) for t in self.vocabulary.token])
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -130,6 +130,14 @@ class Codec:
         whole = self.vocabulary.ranks.get(piece)
         return [whole] if whole is not None else PrefixEncoding(self.vocabulary, piece).tokens()
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        ids: list[int] = []
+        ends = [0]
+        for piece in pieces:
+            ids += self.encode_piece(piece.encode())
+            ends.append(len(ids))
+        return ids, np.diff(ends)
+
     def encode(self, text: str) -> np.ndarray:
         return self.pieces.ids(self.split.findall(text))
 

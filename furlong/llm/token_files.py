@@ -11,6 +11,7 @@ any file system; the line feed after each frame is part of the format.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ BLOCK = 256
 #: Share of a block's values that its width must fit.
 FITTING = 0.95
 #: Ids of a frame, unless one document has more; frames of a file.
-FRAME_IDS, FRAMES = 1 << 20, 8
+FRAME_IDS, FRAMES = 1 << 18, 64
 
 HEAD = np.dtype([("magic", "S4"), ("docs", "<u4"), ("ids", "<u8"), ("packed", "<u8"), ("patches", "<u8")])
 DOC = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("size", "<u8")])
@@ -95,30 +96,60 @@ def unpack_frames(data: bytes) -> Iterator[tuple[list[int | None], list[np.ndarr
                np.split(flat, np.cumsum(docs["size"].astype(np.int64))[:-1]) if len(docs) else [])
 
 
-@lru_cache(maxsize=1)
-def word_ids(definition: str) -> PieceIds:
-    """Ids of words between ASCII white space by a tokenizer that merges within words only.
+class WordEncoder:
+    """Encodes many words in one call of a tokenizer whose pieces never span white space.
 
-    Strings of special tokens in a text are ordinary text.  A worker keeps what it has encoded.
+    A control character as a word of its own marks where each word's ids end; the rare words that
+    hold it are encoded one by one.  Strings of special tokens in a text are ordinary text.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return PieceIds(lambda new: [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                                           add_special_tokens=False)])
+
+    MARK = "\x01"
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.mark, = self._ids(self.MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        ids, sizes = [], []
+        for i in range(0, len(texts), 500):
+            part = texts[i:i + 500]
+            joined = f" {self.MARK} ".join(part)
+            if joined.count(self.MARK) == len(part) - 1:
+                found = self._ids(f"{joined} {self.MARK}")
+                ends = found == self.mark
+                ids.append(found[~ends])
+                sizes.append(np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+            else:
+                each = [self._ids(t) for t in part]
+                ids += each
+                sizes.append(np.array([len(x) for x in each]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> PieceIds:
+    """Ids of words between ASCII white space; a worker keeps from task to task what it has encoded."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return PieceIds(WordEncoder(definition))
 
 
 def encode_words(docs: DataFrame, definition: str, end: int | None = None, kind: str = "<u4") -> DataFrame:
     """Each document's `ids` as bytes of unsigned integers, in the order of doc_id.
 
-    `definition` is the JSON text of a tokenizer whose pieces never span white space; `end` is an id
-    to put after each document.  NULL texts count as empty.
+    `definition` is the JSON text of a tokenizer that ignores case and whose pieces never span white
+    space; `end` is an id to put after each document.  NULL texts count as empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
     last = np.array([] if end is None else [end], np.uint32)
 
     def prepare():
         words = word_ids(sent.value)
-        return lambda texts: [pa.array([np.append(words.ids(t.split()), last).astype(kind).tobytes() for t in texts],
+        return lambda texts: [pa.array([np.append(words.ids(t.lower().split()), last).astype(kind).tobytes() for t in texts],
                                        pa.binary())]
 
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
