@@ -74,7 +74,7 @@ def train(docs: DataFrame, max_rows: int = 20_000) -> Model:
                     own[:BUCKETS] += np.bincount(x, minlength=BUCKETS)
         for lang, own in found.items():
             at = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at, pa.int32()), pa.array(own[at])],
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(own[at])],
                                              ["lang", "bucket", "n"])
 
     counts = (rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))

@@ -23,7 +23,7 @@ class PieceIds(dict):
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray | list[int], np.ndarray | list[int]]],
-                 limit: int = 600_000) -> None:
+                 limit: int = 400_000) -> None:
         super().__init__()
         self.encode, self.limit = encode, limit
         self._reset()

@@ -42,7 +42,7 @@ def separators(spark: SparkSession, path: str, end: int, kind: str = "<u2", bloc
                 with system.open_input_file(local) as f:
                     ids = np.frombuffer(f.read_at(min(block, length - number * block), number * block), kind)
                 at = np.flatnonzero(ids == end) + number * (block // np.dtype(kind).itemsize)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array([number] * len(at), pa.int64()),
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array([number] * len(at), pa.int64()),
                                                   pa.array(at, pa.int64())], ["file", "block", "at"])
 
     return blocks.repartition("file", "block").mapInArrow(search, "file string, block long, at long")

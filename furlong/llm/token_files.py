@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from furlong.llm.batches import map_texts
-from furlong.llm.piece_ids import PieceIds
+from furlong.llm.piece_ids import PieceIds, gather
 
 MAGIC = b"PFR1"
 BLOCK = 256
@@ -96,11 +97,26 @@ def unpack_frames(data: bytes) -> Iterator[tuple[list[int | None], list[np.ndarr
                np.split(flat, np.cumsum(docs["size"].astype(np.int64))[:-1]) if len(docs) else [])
 
 
+class Letters(dict):
+    """What a tokenizer's model sees of each letter, for str.translate; ValueError if that is no one piece."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = piece
+        return piece
+
+
 class WordEncoder:
-    """Encodes many words in one call of a tokenizer whose pieces never span white space.
+    """Encodes many words with a tokenizer whose pieces never span white space.
 
-    A control character as a word of its own marks where each word's ids end; the rare words that
-    hold it are encoded one by one.  Strings of special tokens in a text are ordinary text.
+    Words of letters, with at most one punctuation mark behind, are pieces as they stand and go
+    straight to the tokenizer's model.  The others are joined, with a control character as a
+    word of its own to mark where each one's ids end; the rare words that hold it are encoded one by
+    one.  Strings of special tokens in a text are ordinary text.
     """
 
     MARK = "\x01"
@@ -109,13 +125,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.mark, = self._ids(self.MARK)
+        self.endings = {"": [], **{m: self._ids(m).tolist() for m in ",.;:!?"}}
+        self.letters = Letters(self.tokenizer)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        ids, sizes = [], []
+    def _joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for i in range(0, len(texts), 500):
             part = texts[i:i + 500]
             joined = f" {self.MARK} ".join(part)
@@ -130,6 +147,27 @@ class WordEncoder:
                 sizes.append(np.array([len(x) for x in each]))
         return np.concatenate(ids), np.concatenate(sizes)
 
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        tokenize = self.tokenizer.model.tokenize
+        plain, ids, ends, others = np.zeros(len(words), bool), [], [0], []
+        for i, word in enumerate(words):
+            text = word.decode("utf-8", "replace")
+            body = text.rstrip(",.;:!?")
+            try:
+                if not body.isalpha() or len(text) - len(body) > 1 or not is_normalized("NFC", body):
+                    raise ValueError
+                ids += [t.id for t in tokenize(body.translate(self.letters))]
+                ids += self.endings[text[len(body):]]
+                plain[i] = True
+                ends.append(len(ids))
+            except ValueError:
+                others.append(text)
+        rest, rest_sizes = self._joined(others)
+        sizes, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[plain], starts[plain] = np.diff(ends), ends[:-1]
+        sizes[~plain], starts[~plain] = rest_sizes, len(ids) + np.cumsum(rest_sizes) - rest_sizes
+        return gather(np.concatenate([np.array(ids, np.uint32), rest]), starts, sizes), sizes
+
 
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> PieceIds:
@@ -186,7 +224,7 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
                 place = 0
                 for docs, ids in unpack_frames(content.as_py()):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name.as_py()] * len(docs)), pa.array(range(place, place + len(docs)), pa.int64()),
+                        [pa.array([name.as_py()] * len(docs), pa.string()), pa.array(range(place, place + len(docs)), pa.int64()),
                          pa.array(docs, pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                         ["file", "place", "doc_id", "ids"])
                     place += len(docs)
