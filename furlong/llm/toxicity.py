@@ -112,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array([m.keys.tobytes()]), pa.array([m.weights.tobytes()]),
                                           pa.array([m.bias])], ["keys", "weights", "bias"])
 
-    got = (rows.mapInArrow(extract, "doc_id bigint, x binary, toxic int").coalesce(1)
+    got = (rows.mapInArrow(extract, "doc_id bigint, x binary, toxic int").repartition(1)
            .mapInArrow(fit, "keys binary, weights binary, bias double").first())
     return Model(np.frombuffer(got.keys, np.uint32), np.frombuffer(got.weights), got.bias)
 
