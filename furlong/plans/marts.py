@@ -347,7 +347,9 @@ def latest_deliveries(entries: DataFrame) -> DataFrame:
     `modified` are copies and count once).  The latest instant per runner is a map-side
     combinable max; the semi-join back is on (runner id, instant)."""
     latest = entries.groupBy("race_code_uma_kol").agg(F.max("modified").alias("modified"))
-    picked = entries.join(latest, ["race_code_uma_kol", "modified"], "left_semi")
+    latest = latest.toDF("_runner", "_modified")
+    picked = entries.join(latest, (F.col("race_code_uma_kol") == F.col("_runner"))
+                          & F.col("modified").eqNullSafe(F.col("_modified")), "left_semi")
     return picked.dropDuplicates(["race_code_uma_kol", "modified"])
 
 

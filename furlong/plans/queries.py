@@ -87,7 +87,8 @@ def q_join_race_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_mart_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_schedule(_src(spark, data_dir).den1)
+    """The schedule table, replaced in full, as stored."""
+    return replace_table(spark, marts.mart_schedule(_src(spark, data_dir).den1), run_folder(spark, "schedule"), "schedule")
 
 
 def q_mart_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def q_mart_workout(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_workout(_src(spark, data_dir).den2)
 
 
-def _details(spark: SparkSession, data_dir: str, live_odds: str = "all") -> DataFrame:
+def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
-    return marts.mart_runner_details(marts.mart_runner(s, live_odds=live_odds), marts.mart_race(s.den1, s.sei1))
+    return marts.mart_runner_details(marts.mart_runner(s), marts.mart_race(s.den1, s.sei1))
 
 
 def q_mart_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,9 @@ def q_mart_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_mart_trainer_rider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_trainer_rider(marts.trainer_rider_rows(_src(spark, data_dir)), TRAINER_RECORD_AS_OF)
+    """The trainer and workout-rider record, replaced in full, as stored."""
+    record = marts.mart_trainer_rider(marts.trainer_rider_rows(_src(spark, data_dir)), TRAINER_RECORD_AS_OF)
+    return replace_table(spark, record, run_folder(spark, "cross_kijosha_chokyoshi"), "cross_kijosha_chokyoshi")
 
 
 def write_race_table(spark: SparkSession, races: DataFrame, path: str) -> DataFrame:
@@ -163,7 +166,9 @@ def _mark_rows(spark: SparkSession, data_dir: str, with_odds: bool) -> DataFrame
     s = _src(spark, data_dir)
     ket = (s.ket.groupBy(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
            .agg(F.count(F.lit(1)).alias("_ket_rows")))
-    rows = (marts.collapse_copies(s.den2).join(ket, "ketto_toroku_bango", "left")
+    slots = [c for c in s.den2.columns if c.startswith(("chokyo1_", "chokyo2_", "chokyo3_"))]
+    entries = s.den2.select("race_code_uma_kol", "ketto_toroku_bango", *slots)
+    rows = (marts.collapse_copies(entries).join(ket, "ketto_toroku_bango", "left")
             .withColumn("_w", F.col(marts.COPIES) * F.coalesce(F.col("_ket_rows"), F.lit(1))))
     if with_odds:
         rows = rows.join(s.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol"), "race_code_uma_kol", "left")
@@ -285,7 +290,8 @@ def q_travel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def _previous_start_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries with their previous start; repeated entry rows are lagged once and expanded."""
     s = _src(spark, data_dir)
-    frame = marts.runner_race_frame(s, marts.collapse_copies(s.den2))
+    frame = marts.runner_race_frame(s, marts.collapse_copies(
+        s.den2.select("race_code_uma_kol", "ketto_toroku_bango", "kaisai_nengappi")))
     return marts.expand_with_previous_start(frame.select("*", *runner.previous_start_columns()))
 
 
@@ -424,7 +430,7 @@ def race_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _race_delta_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race export delta against an empty state, numbered into chunks."""
-    good, _ = D.quarantine(X.RACE.hashed(race_export_rows(spark, data_dir)), "race_code_jvd", ["hasso_date"])
+    good, _ = D.quarantine(X.RACE.hashed(race_export_rows(spark, data_dir)), "race_code_jvd")
     return D.assign_chunks(good, "_day", "race_code_jvd", X.CHUNK_ROWS)
 
 
@@ -469,7 +475,9 @@ def q_export_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_export_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = X.dated_rows(_details(spark, data_dir, live_odds="latest"))
+    """Every finisher once, as last delivered, however often its entry was delivered."""
+    s = _src(spark, data_dir)
+    rows = X.dated_rows(marts.mart_runner_details(marts.mart_runner_latest(s), marts.mart_race(s.den1, s.sei1)))
     return _export(spark, X.DETAILS, rows, "race_code_uma_jvd")
 
 
@@ -489,19 +497,19 @@ def q_change_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_job(spark: SparkSession, data_dir: str, root: str,
                 export_details: bool = False) -> Callable[[int, int], dict]:
-    """The work done per accepted change: rebuild every mart into the run folder, then export
+    """The work done per accepted change: replace every mart under `root`/marts, then export
     the schedule and race deltas against their persistent state under `root` (and, when
     `export_details` is set, the runner-details delta as well)."""
     def refresh(batch_id: int, n_events: int) -> dict:
         s = _src(spark, data_dir)
-        built = f"{root}/marts/{batch_id}"
+        built = f"{root}/marts"
         schedule = replace_table(spark, marts.mart_schedule(s.den1), f"{built}/schedule", "schedule")
         races = replace_table(spark, marts.mart_race(s.den1, s.sei1), f"{built}/race", "race", True)
         runners = replace_table(spark, marts.mart_runner(s), f"{built}/race_uma", "race_uma", True)
         replace_table(spark, marts.mart_workout(s.den2), f"{built}/race_uma_chokyo", "race_uma_chokyo")
         replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
                       f"{built}/race_uma_details", "race_uma_details", True)
-        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s), TRAINER_RECORD_AS_OF),
+        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s), _dt.datetime.now(_dt.timezone.utc)),
                       f"{built}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
         sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(schedule),
                              f"{root}/state/schedule", f"{root}/exports")
@@ -511,7 +519,7 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str,
                   "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
         if export_details:
             det = X.run_export(spark, X.DETAILS, X.dated_rows(marts.mart_runner_details(
-                marts.mart_runner(s, live_odds="latest"), races.drop("hasso_day"))),
+                marts.mart_runner_latest(s), races.drop("hasso_day"))),
                 f"{root}/state/race_uma_details", f"{root}/exports")
             report.update(details_rows=int(det.manifest.count()), details_files=len(det.files))
         return report

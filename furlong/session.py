@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,17 @@ def build_session(master: str = "local[*]", app: str = "furlong", **conf: str) -
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`); jobs write their
-    intermediate tables, export files and state under it.  Raises when it is unset."""
+    intermediate tables, export files and state under it.
+
+    A local session without one gets a temporary folder; on a cluster its absence is an error."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
+    if not d and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        d = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(d)
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return d.rstrip("/")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.sources.schemas import SOURCES
 
 
+# Files whose footers are read at once.
+FOOTERS_AT_ONCE = 16
+
 # Odds tables shared by every environment.
 ODDS_TABLES = ("races_uma_odds_kol", "races_uma_odds_jvd_new")
 
@@ -25,19 +29,25 @@ def source_path(root: str, name: str) -> str:
 def source_scan(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read source `name` under `root` with its declared schema.
 
-    The stored file schema is checked against the declaration first (names, order and
-    types; only the Parquet footer is read), so a drifted file fails the job instead of
-    being silently coerced.  Rows are returned exactly as stored.
+    The schema of every stored file is checked against the declaration first (names, order
+    and types; only Parquet footers are read, several at once), so a drifted file among good
+    ones fails the job instead of being filled up with NULL.  Rows are returned as stored.
     """
     if name not in SOURCES:
         raise KeyError(f"unknown source {name!r}")
     declared = SOURCES[name]
     path = source_path(root, name)
     if validate:
-        stored = spark.read.parquet(path).schema
-        got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
         want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        if got != want:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+
+        def columns(file: str) -> list[tuple[str, str]]:
+            return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
+
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            drifted = next((got for got in pool.map(columns, files) if got != want), None)
+        if drifted is not None:
+            got = drifted
             missing = [w for w in want if w not in got]
             extra = [g for g in got if g not in want]
             raise SchemaMismatch(

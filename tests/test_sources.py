@@ -23,3 +23,13 @@ def test_drifted_file_fails_the_read(spark):
     pq.write_table(pa.table({"race_code_kol": ["x"], "kaisai_nengappi": [20240107]}), os.path.join(d, "kol_den1.parquet"))
     with pytest.raises(SchemaMismatch):
         source_scan(spark, d, "kol_den1")
+
+
+def test_one_drifted_file_among_good_ones_fails(spark, root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = source_scan(spark, f"{root}/sf0.001", "kol_sei1")
+    good.repartition(3).write.parquet(f"{folder}/kol_sei1.parquet")
+    assert source_scan(spark, folder, "kol_sei1").count() == good.count()
+    good.drop("tenko_code").limit(5).write.mode("append").parquet(f"{folder}/kol_sei1.parquet")
+    with pytest.raises(SchemaMismatch):
+        source_scan(spark, folder, "kol_sei1")
