@@ -5,8 +5,7 @@ WITH r AS (
   FROM kol_den1 d LEFT JOIN kol_sei1 s ON d.race_code_kol = s.race_code_kol),
 g AS (
   SELECT k, min(ts) AS ts FROM r WHERE k IS NOT NULL GROUP BY k HAVING count(*) = 1),
-good AS (SELECT * FROM g WHERE ts IS NOT NULL),
-st AS (SELECT count(*) AS n, strftime(min(ts), '%Y%m%d') AS lo, strftime(max(ts), '%Y%m%d') AS hi FROM good)
+st AS (SELECT count(*) AS n, strftime(min(ts), '%Y%m%d') AS lo, strftime(max(ts), '%Y%m%d') AS hi FROM g)
 SELECT CASE WHEN st.n <= 1000 THEN 'race_' || lo || '_' || hi || '.csv'
             ELSE 'race_' || lo || '_' || hi || '_part' || lpad(CAST(c AS VARCHAR), 3, '0') || '.csv' END AS file_name,
        CAST(least(1000, st.n - (c - 1) * 1000) AS BIGINT) AS row_count
