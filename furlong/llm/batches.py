@@ -75,13 +75,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return Scratch(df.sparkSession, purpose).store("table", df)
 
 
-def ordered_numbers(df: DataFrame, column: str) -> DataFrame:
-    """The values of a column with their `number` from 0 in ascending order, NULL first.
+def stored_numbers(df: DataFrame, column: str) -> DataFrame:
+    """A column of a stored table with each row's `number` from 0 in the order in which it is read.
 
-    Ranges of values are counted apart, and the counts are added up; no task sees all rows.
+    Spark splits a table's files by their sizes alone, so reads of other columns under the same
+    settings give the same order.  `df` must be as read, without shuffles.
     """
-    part = stored(df.select(column).repartitionByRange(column).withColumn("part", F.spark_partition_id()), "numbers")
-    counts = part.groupBy("part").agg(F.count("*").alias("n"))
+    row = F.monotonically_increasing_id()
+    rows = df.select(column, F.shiftright(row, 33).alias("part"), row.bitwiseAND((1 << 33) - 1).alias("row"))
+    counts = rows.groupBy("part").agg(F.count("*").alias("n"))
     before = counts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.row_number().over(W.partitionBy("part").orderBy(column))
-    return part.join(before, "part").select(column, (F.col("before") + within - 1).alias("number"))
+    return rows.join(before, "part").select(column, (F.col("before") + F.col("row")).alias("number"))

@@ -176,8 +176,9 @@ def word_ids(definition: str) -> PieceIds:
     return PieceIds(WordEncoder(definition))
 
 
-def encode_words(docs: DataFrame, definition: str, end: int | None = None, kind: str = "<u4") -> DataFrame:
-    """Each document's `ids` as bytes of unsigned integers, in the order of doc_id.
+def encode_words(docs: DataFrame, definition: str, end: int | None = None, kind: str = "<u4",
+                 ordered: bool = True) -> DataFrame:
+    """Each document's `ids` as bytes of unsigned integers, in the order of doc_id or as stored.
 
     `definition` is the JSON text of a tokenizer that ignores case and whose pieces never span white
     space; `end` is an id to put after each document.  NULL texts count as empty.
@@ -190,7 +191,9 @@ def encode_words(docs: DataFrame, definition: str, end: int | None = None, kind:
         return lambda texts: [pa.array([np.append(words.ids(t.lower().split()), last).astype(kind).tobytes() for t in texts],
                                        pa.binary())]
 
-    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select("doc_id", "text")
+    if ordered:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return map_texts(rows, prepare, "ids binary").select("doc.doc_id", "ids")
 
 
