@@ -29,7 +29,7 @@ def build_marts(spark, data_dir: str, out_dir: str, as_of: _dt.datetime) -> None
     replace_table(spark, marts.mart_workout(src.den2), f"{out_dir}/race_uma_chokyo", "race_uma_chokyo")
     replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
                   f"{out_dir}/race_uma_details", "race_uma_details", True)
-    replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(src), as_of),
+    replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(src, as_of), as_of),
                   f"{out_dir}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
 
 
@@ -64,8 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             spec, rows = X.RACE, X.dated_rows(marts.mart_race(src.den1, src.sei1))
         else:
             spec = X.DETAILS
-            rows = X.dated_rows(marts.mart_runner_details(marts.mart_runner(src, live_odds="latest"),
-                                                          marts.mart_race(src.den1, src.sei1)))
+            rows = X.dated_rows(marts.mart_runner_details(marts.mart_runner_latest(src), marts.mart_race(src.den1, src.sei1)))
         res = X.run_export(spark, spec, rows, a.state_dir, a.out_dir)
         print(f"{len(res.files)} files in {res.folder}")
     else:

@@ -299,7 +299,8 @@ def unpivot_slots(entries: DataFrame) -> DataFrame:
         return F.struct(F.lit(str(k)).alias("chokyo_data_kubun"),
                         *[F.col(f"chokyo{k}_{p}").alias(f"chokyo_{p}") for p in SLOT_PARTS])
 
-    keep = [c for c in entries.columns if not c.startswith("chokyo") or c.startswith("chokyo_")]
+    slot_fields = {f"chokyo{k}_{p}" for k in (1, 2, 3) for p in SLOT_PARTS}
+    keep = [c for c in entries.columns if c not in slot_fields]
     exploded = entries.select(*keep, F.inline(F.array(slot(1), slot(2), slot(3))))
     return exploded.filter(F.col("chokyo_nengappi").isNotNull() & (F.col("chokyo_nengappi") != ""))
 

@@ -6,9 +6,8 @@ from measured sizes.  Joins are grouped by key so each shuffle of the large entr
 reused by the windows that follow it:
 
     all columns: exact re-deliveries collapsed to one row with a count (map-side first)
-    race id    : runner result and forecast odds (joined on race id + runner id), card and
-                 race result, then workout ranks, points, bands and tip marks (windows
-                 within a race)
+    race id    : runner result and marks (joined on race id + runner id), card and race result;
+                 the marks come from windows over narrow rows of their own
     horse id   : previous start (lag) and pedigree join share one partitioning
     runner id  : partner lookup, comments, live odds
 """
@@ -92,16 +91,14 @@ def expand_copies(frame: DataFrame, count: str = COPIES) -> DataFrame:
 
 
 def runner_race_frame(src: Sources, entries: DataFrame | None = None) -> DataFrame:
-    """Entries with their runner result, forecast odds, card and race result, plus start time,
-    distance, distance class and surface label.
+    """Entries with their runner result, card and race result, plus start time, distance,
+    distance class and surface label.
 
-    Entries are hash-partitioned by race id once; the runner-keyed sides are joined on
-    (race id, runner id), which that partitioning already satisfies, so the entry rows are
-    not shuffled again for them, and the within-race windows that follow reuse it too.
+    Entries are hash-partitioned by race id once; the runner result is joined on (race id,
+    runner id), which that partitioning already satisfies, so the entry rows are not shuffled
+    again for it, nor for the marks that the runner mart joins next.
     """
     sei2 = src.sei2.withColumn("race_code_kol", race_prefix("race_code_uma_kol")).repartition("race_code_kol")
-    odds = (src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol")
-            .withColumn("race_code_kol", race_prefix("race_code_uma_kol")).repartition("race_code_kol"))
     card = src.den1.select("race_code_kol", *_CARD_FOR_RUNNERS)
     res = src.sei1.select("race_code_kol", *_RESULT_FOR_RUNNERS)
     card_res = card.join(res, "race_code_kol", "left")
@@ -109,8 +106,7 @@ def runner_race_frame(src: Sources, entries: DataFrame | None = None) -> DataFra
                .withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
                .repartition("race_code_kol"))
     keys = ["race_code_kol", "race_code_uma_kol"]
-    joined = (entries.join(sei2, keys, "left").join(odds, keys, "left")
-              .join(card_res, "race_code_kol", "left"))
+    joined = entries.join(sei2, keys, "left").join(card_res, "race_code_kol", "left")
     kyori = parse_int("kyori")
     return joined.select(
         *[c for c in joined.columns if c != "kyori"],
@@ -122,6 +118,41 @@ def runner_race_frame(src: Sources, entries: DataFrame | None = None) -> DataFra
     )
 
 
+#: What the workout ranks of an entry depend on, besides its race.
+_RANKED = ["ketto_toroku_bango", "chokyo_basho", "chokyo_course", "sel_6f", "sel_4f", "sel_1f"]
+WEIGHT = "_weight"
+
+
+def mark_rows(src: Sources, with_odds: bool = True) -> DataFrame:
+    """Narrow entry rows for the workout ranks, hash partitioned by race.
+
+    Ranks count an entry once per copy and per matching pedigree row.  Equal rows are collapsed
+    into one with that count in `_weight`, so a large group of copies never sits in one task.
+    """
+    ket = (src.ket.groupBy(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
+           .agg(F.count(F.lit(1)).alias("_ket_rows")))
+    entries = workout.with_selected_slot(src.den2).select("race_code_uma_kol", *_RANKED)
+    rows = (collapse_copies(entries).join(ket, "ketto_toroku_bango", "left")
+            .withColumn(WEIGHT, F.col(COPIES) * F.coalesce(F.col("_ket_rows"), F.lit(1))))
+    if with_odds:
+        rows = rows.join(src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol"), "race_code_uma_kol", "left")
+    return rows.withColumn("race_code_kol", race_prefix("race_code_uma_kol")).repartition("race_code_kol")
+
+
+def with_runner_marks(frame: DataFrame, src: Sources) -> DataFrame:
+    """Joins forecast odds, ranks, points, bands and tip marks to entries with their selected slot.
+
+    The windows run over `mark_rows`; the wide rows meet their results within the partitioning
+    by race that they have.  Rows without a runner id get no marks.
+    """
+    ranked = F.xxhash64(F.to_json(F.struct(*_RANKED))).alias("_ranked")
+    rows = mark_rows(src)
+    marked = marks.with_marks(rows, weight=WEIGHT)
+    keys = ["race_code_kol", "race_code_uma_kol"]
+    found = marked.select(*keys, ranked, *[c for c in marked.columns if c not in rows.columns])
+    return frame.select("*", ranked).join(found, [*keys, "_ranked"], "left").drop("_ranked")
+
+
 def with_previous_start_and_pedigree(frame: DataFrame, ket: DataFrame) -> DataFrame:
     """Previous start of the horse (lag over its entries), then its pedigree rows.
 
@@ -146,17 +177,15 @@ def runner_frame(src: Sources, live_odds: str = "all") -> DataFrame:
     """All runner inputs joined, before the final projection of the runner mart.
 
     Exact repeated entry rows are handled once with their count (see `collapse_copies`,
-    itself one exchange).  Then three exchanges of the entry rows: race id (results, card, then the selected workout's
-    ranks, points, bands and tip marks as windows within the race), horse id (previous start
-    and pedigree), runner id (partner lookup, comments, live odds).  Ranks are taken over
-    the entries themselves, before pedigree rows are joined, so a repeated pedigree row does
-    not change anyone's rank.
+    itself one exchange).  Then three exchanges of the entry rows: race id (results, card and
+    the marks, see `with_runner_marks`), horse id (previous start and pedigree), runner id
+    (partner lookup, comments, live odds).
 
     `live_odds='all'` keeps every announcement (several announcements multiply the entry);
     `'latest'` keeps the latest announcement per runner.
     """
     frame = runner_race_frame(src, collapse_copies(src.den2))
-    frame = marks.with_marks(workout.with_selected_slot(frame), weight=COPIES)
+    frame = with_runner_marks(workout.with_selected_slot(frame), src)
     frame = with_previous_start_and_pedigree(frame, src.ket)
     lookup = partner.asof_partner_join(src.den2, src.den1).select(
         "race_code_uma_kol",
@@ -410,14 +439,24 @@ def mart_runner_details(runners: DataFrame, races: DataFrame) -> DataFrame:
     return joined.select(*runners.columns, *[c for c in race_side.columns if c != "race_code_jvd"])
 
 
-def trainer_rider_rows(src: Sources) -> DataFrame:
-    """Finishing entries with what the trainer x rider record needs.
+def record_years(as_of: _dt.datetime) -> tuple[int, int]:
+    """First year of the three before the Tokyo calendar year of `as_of`, and that year itself."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    year = (as_of + _dt.timedelta(hours=9)).year  # fixed +09:00
+    return year - 3, year
+
+
+def trainer_rider_rows(src: Sources, as_of: _dt.datetime) -> DataFrame:
+    """Finishing entries of the record's years with what the trainer x rider record needs.
 
-    Each entry counts once per copy, per pedigree row and per live-odds announcement, like
+    The years are tested on the race day too, so that they reach the scan of the entries.  Each entry counts once per copy, per pedigree row and per live-odds announcement, like
     the runner mart; the surface is that of the runner's own race result.  Only the joins
     that can change the row count are made (the runner-id and race-id lookups are unique).
     """
-    frame = runner_race_frame(src)
+    first, end = record_years(as_of)
+    day = F.col("kaisai_nengappi")
+    frame = runner_race_frame(src, src.den2.filter((day >= f"{first}0101") & (day < f"{end}0101")))
     ket = src.ket.select(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
     live = src.odds_live.select(F.col("RaceUmaCode").alias("race_code_uma_kol"))
     rows = (frame.filter(runner_finisher())
@@ -445,11 +484,7 @@ def mart_trainer_rider(details: DataFrame, as_of: _dt.datetime) -> DataFrame:
     name), so Spark aggregates map-side before the shuffle and a dominant trainer code
     does not concentrate raw rows in one task.
     """
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    year = (as_of + _dt.timedelta(hours=9)).year  # Tokyo calendar year (fixed +09:00)
-    lo = _dt.datetime(year - 3, 1, 1)
-    hi = _dt.datetime(year, 1, 1)
+    lo, hi = (_dt.datetime(year, 1, 1) for year in record_years(as_of))
     rows = details.filter(
         (F.col("kakutei_chakujun_num") >= 1)
         & (F.col("hasso_date") >= F.lit(lo).cast("timestamp_ntz"))

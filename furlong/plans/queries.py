@@ -119,7 +119,8 @@ def q_mart_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_mart_trainer_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer and workout-rider record, replaced in full, as stored."""
-    record = marts.mart_trainer_rider(marts.trainer_rider_rows(_src(spark, data_dir)), TRAINER_RECORD_AS_OF)
+    rows = marts.trainer_rider_rows(_src(spark, data_dir), TRAINER_RECORD_AS_OF)
+    record = marts.mart_trainer_rider(rows, TRAINER_RECORD_AS_OF)
     return replace_table(spark, record, run_folder(spark, "cross_kijosha_chokyoshi"), "cross_kijosha_chokyoshi")
 
 
@@ -158,29 +159,12 @@ def q_partner_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("race_code_uma_kol", *partner.partner_note_columns())
 
 
-def _mark_rows(spark: SparkSession, data_dir: str, with_odds: bool) -> DataFrame:
-    """Entries counted once per matching pedigree row, with the selected slot, hash
-    partitioned by race.  Repeated entry rows and repeated pedigree rows are collapsed into
-    one row with a weight `_w` (copies x pedigree rows): windows weigh rows by it and the
-    result is expanded back, so a large group of copies never sits in one task."""
-    s = _src(spark, data_dir)
-    ket = (s.ket.groupBy(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
-           .agg(F.count(F.lit(1)).alias("_ket_rows")))
-    slots = [c for c in s.den2.columns if c.startswith(("chokyo1_", "chokyo2_", "chokyo3_"))]
-    entries = s.den2.select("race_code_uma_kol", "ketto_toroku_bango", *slots)
-    rows = (marts.collapse_copies(entries).join(ket, "ketto_toroku_bango", "left")
-            .withColumn("_w", F.col(marts.COPIES) * F.coalesce(F.col("_ket_rows"), F.lit(1))))
-    if with_odds:
-        rows = rows.join(s.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol"), "race_code_uma_kol", "left")
-    rows = rows.withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
-    return workout.with_selected_slot(rows).repartition("race_code_kol")
-
-
 def _marked(spark: SparkSession, data_dir: str, with_odds: bool) -> DataFrame:
-    rows = _mark_rows(spark, data_dir, with_odds)
-    m = marks.with_marks(rows, weight="_w") if with_odds else rows.select(
-        "*", *marks.cohort_rank_columns("_w")).select("*", *marks.workout_point_columns())
-    return marts.expand_copies(m, "_w")
+    """Marks of every entry, once per copy and matching pedigree row."""
+    rows = marts.mark_rows(_src(spark, data_dir), with_odds)
+    m = marks.with_marks(rows, weight=marts.WEIGHT) if with_odds else rows.select(
+        "*", *marks.cohort_rank_columns(marts.WEIGHT)).select("*", *marks.workout_point_columns())
+    return marts.expand_copies(m, marts.WEIGHT)
 
 
 def q_cohort_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,7 +493,8 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str,
         replace_table(spark, marts.mart_workout(s.den2), f"{built}/race_uma_chokyo", "race_uma_chokyo")
         replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
                       f"{built}/race_uma_details", "race_uma_details", True)
-        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s), _dt.datetime.now(_dt.timezone.utc)),
+        now = _dt.datetime.now(_dt.timezone.utc)
+        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s, now), now),
                       f"{built}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
         sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(schedule),
                              f"{root}/state/schedule", f"{root}/exports")

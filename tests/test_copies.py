@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.columns import race_prefix
 from furlong.operators import marks, runner, workout
-from furlong.plans import marts
+from furlong.plans import marts, queries
 from furlong.sources.scan import Sources
 
 RANKS = ["hanro_4f_rank", "hanro_1f_rank", "wood_6f_rank", "wood_1f_rank", "shirushi_point", "shirushi_kubun_rank"]
@@ -22,13 +22,22 @@ def _data(root):
 def test_weighted_ranks_equal_per_copy_ranks(spark, root):
     src = Sources(spark, _data(root))
     odds = src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol")
-    plain = (workout.with_selected_slot(src.den2.join(odds, "race_code_uma_kol", "left"))
+    ket = src.ket.select(F.col("ketto_toroku_bango_kol").alias("ketto_toroku_bango"))
+    plain = (workout.with_selected_slot(src.den2.join(odds, "race_code_uma_kol", "left").join(ket, "ketto_toroku_bango", "left"))
              .withColumn("race_code_kol", race_prefix("race_code_uma_kol")))
-    want = {tuple(r) for r in marks.with_marks(plain).select("race_code_uma_kol", *RANKS).collect()}
-    got = {tuple(r) for r in marts.runner_frame(src).select("race_code_uma_kol", *RANKS).collect()}
+    known = "race_code_uma_kol is not null"
+    want = {tuple(r) for r in marks.with_marks(plain).where(known).select("race_code_uma_kol", *RANKS).collect()}
+    got = {tuple(r) for r in marts.runner_frame(src).where(known).select("race_code_uma_kol", *RANKS).collect()}
     assert got == want
 
 
+def test_runner_mart_and_rank_queries_agree(spark, root):
+    columns = ["race_code_uma_kol", "shirushi_kubun_rank"]
+    mart = {tuple(r) for r in queries.q_mart_runner(spark, _data(root)).where("race_code_uma_kol is not null").select(columns).collect()}
+    alone = {tuple(r) for r in queries.q_band_rank(spark, _data(root)).where("race_code_uma_kol is not null").select(columns).collect()}
+    assert mart == alone
+
+
 def test_copies_keep_row_count_and_previous_start(spark, root):
     src = Sources(spark, _data(root))
     frame = marts.runner_frame(src, live_odds="latest")

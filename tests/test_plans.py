@@ -30,5 +30,20 @@ def test_runner_table_shuffles_entries_three_times(spark, root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # the runner-keyed sides join on (race id, runner id) without re-hashing the entries
     assert not re.search(r"hashpartitioning\(race_code_kol#\d+, race_code_uma_kol#\d+", p)
-    # the previous-start window and the pedigree join share one exchange per side
-    assert len(re.findall(r"Exchange hashpartitioning\(ketto_toroku_bango#\d+, \d+\)", p)) == 2
+    # the previous-start window and the pedigree join share one exchange per side; the third
+    # is that of the narrow rows that the marks are made from
+    assert len(re.findall(r"Exchange hashpartitioning\(ketto_toroku_bango#\d+, \d+\)", p)) == 3
+
+
+def test_rank_and_previous_start_queries_read_few_columns(spark, root):
+    d = os.path.join(root, "sf0.001")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        for query in [queries.q_cohort_rank, queries.q_band_rank, queries.q_previous_start]:
+            p = _plan(query(spark, d))
+            assert "banushimei" not in p and "kyuyo_riyu" not in p, query.__name__
+        # the years of the trainer record reach the scan of the entries
+        record = marts.trainer_rider_rows(Sources(spark, d), queries.TRAINER_RECORD_AS_OF)
+        assert "GreaterThanOrEqual(kaisai_nengappi,20220101)" in _plan(record)
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
