@@ -14,7 +14,7 @@ import datetime as _dt
 
 from furlong.export import jobs as X
 from furlong.plans import marts
-from furlong.plans.queries import refresh_job
+from furlong.plans.queries import details_export_rows, refresh_job
 from furlong.plans.tables import replace_table
 from furlong.session import build_session
 from furlong.sources.scan import Sources
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             spec, rows = X.RACE, X.dated_rows(marts.mart_race(src.den1, src.sei1))
         else:
             spec = X.DETAILS
-            rows = X.dated_rows(marts.mart_runner_details(marts.mart_runner_latest(src), marts.mart_race(src.den1, src.sei1)))
+            rows = details_export_rows(spark, src, marts.mart_race(src.den1, src.sei1))
         res = X.run_export(spark, spec, rows, a.state_dir, a.out_dir)
         print(f"{len(res.files)} files in {res.folder}")
     else:

@@ -458,11 +458,18 @@ def q_export_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, X.RACE, race_export_rows(spark, data_dir), "race_code_jvd")
 
 
+def details_export_rows(spark: SparkSession, sources: Sources, races: DataFrame) -> DataFrame:
+    """Every finisher once, as last delivered, however often its entry was delivered.
+
+    The rows are stored, since an export reads them twice."""
+    path = run_folder(spark, "details_to_export")
+    marts.mart_runner_details(marts.mart_runner_latest(sources), races).write.parquet(path)
+    return X.dated_rows(spark.read.parquet(path))
+
+
 def q_export_runner_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finisher once, as last delivered, however often its entry was delivered."""
     s = _src(spark, data_dir)
-    rows = X.dated_rows(marts.mart_runner_details(marts.mart_runner_latest(s), marts.mart_race(s.den1, s.sei1)))
-    return _export(spark, X.DETAILS, rows, "race_code_uma_jvd")
+    return _export(spark, X.DETAILS, details_export_rows(spark, s, marts.mart_race(s.den1, s.sei1)), "race_code_uma_jvd")
 
 
 # ------------------------------------------------------------------ change events
@@ -503,9 +510,8 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str,
         report = {"schedule_rows": int(sched.manifest.count()), "schedule_files": len(sched.files),
                   "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
         if export_details:
-            det = X.run_export(spark, X.DETAILS, X.dated_rows(marts.mart_runner_details(
-                marts.mart_runner_latest(s), races.drop("hasso_day"))),
-                f"{root}/state/race_uma_details", f"{root}/exports")
+            det = X.run_export(spark, X.DETAILS, details_export_rows(spark, s, races.drop("hasso_day")),
+                               f"{root}/state/race_uma_details", f"{root}/exports")
             report.update(details_rows=int(det.manifest.count()), details_files=len(det.files))
         return report
     return refresh

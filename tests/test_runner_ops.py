@@ -99,3 +99,40 @@ def test_latest_live_odds_one_per_runner(spark):
         {"RaceUmaCode": "a", "TanshoNinkijun": "02", "TanshoOdds": "3.0", "HappyoTsukihiJifun": t2},
         {"RaceUmaCode": "a", "TanshoNinkijun": "02", "TanshoOdds": "3.0", "HappyoTsukihiJifun": t2}])
     assert one(runner.latest_live_odds(odds), "TanshoNinkijun", "TanshoOdds") == ("02", "3.0")
+
+
+def test_result_labels(spark):
+    rows = [{"race_code_uma_kol": "a", "ijo_kubun_code1": "1", "ijo_kubun_code2": "06", "corner4_ichidori": "5", "record_flag": "1",
+             "nyusen_juni": "07", "corner1_juni": "3", "corner2_juni": "12", "corner3_juni": "123", "corner4_juni": "x"},
+            {"race_code_uma_kol": "b", "ijo_kubun_code1": "0", "ijo_kubun_code2": "6", "corner4_ichidori": "", "nyusen_juni": "x"}]
+    got = frame(spark, "kol_sei2", rows).orderBy("race_code_uma_kol").select(*runner.result_label_columns()).collect()
+    assert [tuple(r) for r in got] == [("落馬", "発走除外", "大外", "はい", 7, "03", "12", "12", "x"),
+                                       (None, None, None, "いいえ", None, None, None, None, None)]
+
+
+def test_partner_classes(spark):
+    # partner's class, own class, note, then label, level and win flag
+    cases = [("00004", "16000", "甲に0.1秒先着", "オープン", "格上", "先着"), ("00004", "16000", "甲に0.1秒遅れ", "オープン", "格上", None),
+             ("00001", "00003", "甲に0.1秒先着", "新馬", "同格", None), ("05000", "10000", "甲と同入", "1勝クラス", "格下", None),
+             ("00003", None, "甲に0.1秒先着", "未勝利", "格上", "先着"), ("99999", "05000", "甲に0.1秒先着", None, None, None),
+             (None, "05000", None, None, None, None)]
+    df = spark.createDataFrame([(i, *c[:3]) for i, c in enumerate(cases)], "i int, partner string, own string, note string")
+    got = df.orderBy("i").select(*partner.partner_class_columns(F.col("partner"), F.col("own"), F.col("note"))).collect()
+    assert [tuple(r) for r in got] == [c[3:] for c in cases]
+
+
+def test_bands_ranks_and_tip_marks(spark):
+    # popularity, odds, whether the runner has the best last furlong, then band, rank and mark
+    cases = [("1", "2.0", False, "1～3", 2, "△"), ("3", "5.0", True, "1～3", 1, "◎"), ("2", "3.0", False, "1～3", 3, None),
+             ("4", "9.0", False, "4～6", 1, "○"), ("4", "9.0", False, "4～6", 1, "○"), ("6", "60.0", False, "4～6", 3, None),
+             ("7", "20.0", False, "7以上", 2, "×"), (None, "50.0", False, "7以上", 1, "★"), (None, "49.9", False, None, 1, None)]
+    rows = [{"race_code_uma_kol": str(i), "chokyo1_flag": "1", "chokyo1_course": "坂", "chokyo1_1f": "12.0" if best else "13.0"}
+            for i, (_, _, best, *_) in enumerate(cases)]
+    odds = spark.createDataFrame([(str(i), *c[:2]) for i, c in enumerate(cases)],
+                                 "race_code_uma_kol string, YosouTanNinki string, YosouTanOdds string")
+    marked = marks.with_marks(workout.with_selected_slot(den2(spark, rows)).withColumn("race_code_kol", F.lit("r"))
+                              .join(odds, "race_code_uma_kol"))
+    got = marked.orderBy("race_code_uma_kol").select("shirushi_kubun_yosou_tansho_ninkijun", "shirushi_kubun_rank",
+                                                     "shirushi_shirushi_label").collect()
+    # the 4F split is missing for all, so that only the last furlong scores
+    assert [tuple(r) for r in got] == [c[3:] for c in cases]
