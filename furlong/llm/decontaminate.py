@@ -8,6 +8,7 @@ counted per passage in overlapping bands of diagonals; bands that reach the boun
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,7 +29,9 @@ INDEX_BYTES = 16 << 20
 #: Text bytes that are searched at once.
 CHUNK = 1 << 20
 
+#: ASCII bytes in lower case and with plain spaces, and the other kinds of white space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\v\f\r" else b for b in range(256))
+SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(64 - 23)
 
@@ -37,9 +40,30 @@ def _grams(text: bytes) -> np.ndarray:
     return np.ndarray(max(0, len(text) - Q + 1), "<u8", text, strides=(1,))
 
 
+def _folded(text: str) -> bytes:
+    return SPACES.sub(" ", text.casefold()).encode("utf-8", "surrogateescape").translate(PLAIN)
+
+
+def plain(text: bytes) -> bytes:
+    """The text without differences of case, in any script, and with plain spaces."""
+    return text.translate(PLAIN) if text.isascii() else _folded(text.decode("utf-8", "surrogateescape"))
+
+
+def places(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where spans of the plain text lie in the text itself, in whole characters."""
+    if text.isascii() or not spans:
+        return spans
+    letters = text.decode("utf-8", "surrogateescape")
+    codes, at = np.unique(np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), "<u4"), return_inverse=True)
+    own, folded = (np.append(0, np.cumsum(np.array([len(f(chr(c))) for c in codes])[at]))
+                   for f in (lambda c: c.encode("utf-8", "surrogateescape"), _folded))
+    lo, hi = np.array(spans).T
+    return list(zip(own[np.searchsorted(folded, lo, "right") - 1].tolist(), own[np.searchsorted(folded, hi)].tolist()))
+
+
 def passages(text: bytes) -> list[bytes]:
     """The passages by which an item is recognised, in lower case and with plain spaces."""
-    text = text.translate(PLAIN).strip()
+    text = plain(text).strip()
     if len(text) < LEAST:
         return []
     last = max(0, len(text) - PASSAGE)
@@ -68,10 +92,10 @@ class Index:
         self.known = np.zeros(1 << 23, bool)
         self.known[(self.grams * _MIX) >> _SHIFT] = True
 
-    def leaks(self, text: bytes) -> list[tuple[int, int, int, int]]:
+    def leaks(self, given: bytes) -> list[tuple[int, int, int, int]]:
         """The best match of each item: item, first byte, byte after the last, edits."""
         best: dict[int, tuple[int, int, int]] = {}
-        text = text.translate(PLAIN)
+        text = plain(given)
         overlap = 2 * PASSAGE
         for base in range(0, len(text), CHUNK) if self.texts else ():
             part = text[base:base + CHUNK + overlap]
@@ -81,7 +105,9 @@ class Index:
                     item = self.item_of[passage]
                     if item not in best or edits < best[item][2]:
                         best[item] = (base + lo, base + hi, edits)
-        return [(item, *best[item]) for item in sorted(best)]
+        items = sorted(best)
+        spans = places(given, [best[item][:2] for item in items])
+        return [(item, *span, best[item][2]) for item, span in zip(items, spans)]
 
     def _bands(self, text: bytes) -> list[tuple[int, int]]:
         """Passages and text positions where a band of diagonals reaches the passage's bound."""

@@ -222,3 +222,11 @@ def test_leaks_are_found_up_to_the_edit_budget(docs, spark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs(texts), benchmark).collect()} == {10, 11}
 
 
+def test_leaks_in_capitals_of_any_script():
+    items = {1: "À l’été, où l’élève très zélé a-t-il préféré être mêlé à la fête dépêchée près de la forêt brûlée ?",
+             2: "Где находится самая высокая гора и какой город лежит у её подножия?",
+             3: "Wie heißt die größte Straße, und wer fährt außer Fußgängern täglich über sie?"}
+    index = decontaminate.Index([(i, t.encode()) for i, t in items.items()])
+    for i, text in items.items():
+        before, copy = "İÉß ", text.upper().replace(" ", "\u00a0")
+        assert index.leaks(f"{before}{copy} ẞÉ".encode()) == [(i, len(before.encode()), len((before + copy).encode()), 0)]
