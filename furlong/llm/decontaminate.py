@@ -22,6 +22,8 @@ Q = 8
 EDITS = 0.08
 #: Longer benchmark items are cut to overlapping passages of so many bytes, shorter ones kept whole.
 PASSAGE = 128
+#: Excerpts are known by shorter passages, one every `STRIDE` bytes: any `EXCERPT + STRIDE - 1` bytes hold one.
+EXCERPT, STRIDE = 64, 16
 #: Items of fewer bytes are too short to tell a leak from common speech.
 LEAST = 48
 #: Benchmark bytes that are indexed and sent to the tasks at once.
@@ -66,8 +68,31 @@ def passages(text: bytes) -> list[bytes]:
     text = plain(text).strip()
     if len(text) < LEAST:
         return []
-    last = max(0, len(text) - PASSAGE)
-    return [text[i:i + PASSAGE] for i in [*range(0, last, PASSAGE // 2), last]]
+    found = []
+    for size, stride in ((PASSAGE, PASSAGE // 2), (EXCERPT, STRIDE)):
+        last = max(0, len(text) - size)
+        found += [text[i:i + size] for i in [*range(0, last, stride), last]]
+    return list(dict.fromkeys(found))
+
+
+def _within(want: bytes, text: bytes, most: int) -> bool:
+    """Whether the text holds `want` with at most so many edits, by Myers' bit vectors."""
+    at: dict[int, int] = {}
+    for i, byte in enumerate(want):
+        at[byte] = at.get(byte, 0) | 1 << i
+    every, top, score, left = (1 << len(want)) - 1, 1 << len(want) - 1, len(want), len(text)
+    up, down = every, 0
+    for byte in text:
+        same = at.get(byte, 0)
+        across = ((same & up) + up ^ up) | same
+        rise, fall = down | ~(across | up), up & across
+        score += 1 if rise & top else -1 if fall & top else 0
+        left -= 1
+        if score <= most or score - left > most:
+            return score <= most
+        rise, same = rise << 1, same | down
+        up, down = (fall << 1 | ~(same | rise)) & every, rise & same & every
+    return False
 
 
 @dataclass
@@ -93,18 +118,24 @@ class Index:
         self.known[(self.grams * _MIX) >> _SHIFT] = True
 
     def leaks(self, given: bytes) -> list[tuple[int, int, int, int]]:
-        """The best match of each item: item, first byte, byte after the last, edits."""
+        """The best match of each item: item, first byte, byte after the last, edits.
+
+        A match of a long passage goes before those of excerpts.
+        """
         best: dict[int, tuple[int, int, int]] = {}
+        size: dict[int, bool] = {}
         text = plain(given)
         overlap = 2 * PASSAGE
         for base in range(0, len(text), CHUNK) if self.texts else ():
             part = text[base:base + CHUNK + overlap]
-            for passage, at in self._bands(part):
+            for passage, at in sorted(self._bands(part), key=lambda band: len(self.texts[band[0]]) <= EXCERPT):
+                item, short = self.item_of[passage], len(self.texts[passage]) <= EXCERPT
+                if item in best and (short, 0) >= (size[item], best[item][2]):
+                    continue
                 if hit := self._align(part, passage, at):
                     lo, hi, edits = hit
-                    item = self.item_of[passage]
-                    if item not in best or edits < best[item][2]:
-                        best[item] = (base + lo, base + hi, edits)
+                    if item not in best or (short, edits) < (size[item], best[item][2]):
+                        best[item], size[item] = (base + lo, base + hi, edits), short
         items = sorted(best)
         spans = places(given, [best[item][:2] for item in items])
         return [(item, *span, best[item][2]) for item, span in zip(items, spans)]
@@ -125,20 +156,23 @@ class Index:
         entry = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
         passage = self.passage[entry]
         diagonal = np.repeat(hits, n) - self.offset[entry] + PASSAGE
-        width = int(PASSAGE * EDITS) + 1
+        width = self.edits.astype(np.int64) + 1
         found = []
-        for shift in (0, width):
-            band, count = np.unique(passage << 32 | (diagonal + shift) // (2 * width), return_counts=True)
+        for shift in (0, 1):
+            band, count = np.unique(passage << 32 | (diagonal // width[passage] + shift) // 2, return_counts=True)
             band = band[count >= self.bound[band >> 32]]
-            found += [(int(b >> 32), int((b & 0xFFFFFFFF) * 2 * width - shift - PASSAGE)) for b in band]
+            at = ((band & 0xFFFFFFFF) * 2 - shift) * width[band >> 32] - PASSAGE
+            found += zip((band >> 32).tolist(), at.tolist())
         return found
 
     def _align(self, text: bytes, passage: int, at: int) -> tuple[int, int, int] | None:
         """Align a passage with the text of one band; None if it needs more edits than allowed."""
-        want, width = self.texts[passage], 2 * (int(PASSAGE * EDITS) + 1)
+        want, width = self.texts[passage], 2 * (int(self.edits[passage]) + 1)
         begin, end = max(0, at - width), min(len(text), at + len(want) + 2 * width)
         if (same := text.find(want, begin, end)) >= 0:
             return same, same + len(want), 0
+        if not _within(want, text[begin:end], int(self.edits[passage])):
+            return None
         part = np.frombuffer(text, np.uint8, end - begin, begin)
         steps = np.arange(len(part) + 1)
         cost, origin = np.zeros(len(part) + 1, np.int64), steps.copy()
@@ -165,7 +199,8 @@ def indexes(benchmark: DataFrame):
 def find_leaks(docs: DataFrame, index: Index, carry=("doc_id",)) -> DataFrame:
     """The carried columns in `doc`, and `leaks`: the items found in the text, with place and edits.
 
-    Case and kinds of white space make no difference.  NULL and empty texts have no leaks.
+    Case and kinds of white space make no difference.  An unedited excerpt of 79 bytes is surely
+    found, and so is one with edits if it holds a passage of `EXCERPT` bytes within the budget.  NULL and empty texts have no leaks.
     """
     sent = docs.sparkSession.sparkContext.broadcast(index)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("edits", pa.int64())]))

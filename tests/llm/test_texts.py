@@ -230,3 +230,11 @@ def test_leaks_in_capitals_of_any_script():
     for i, text in items.items():
         before, copy = "İÉß ", text.upper().replace(" ", "\u00a0")
         assert index.leaks(f"{before}{copy} ẞÉ".encode()) == [(i, len(before.encode()), len((before + copy).encode()), 0)]
+
+
+def test_leaks_of_any_79_bytes_of_an_item():
+    item = prose(80)
+    index = decontaminate.Index([(1, item.encode())])
+    for at in range(len(item) - 78):
+        (found, first, last, edits), = index.leaks(f"{prose(20)} {item[at:at + 79]} {prose(20)}".encode())
+        assert (found, edits) == (1, 0) and last - first == 64
