@@ -4,12 +4,17 @@ A passage of m bytes with at most k edits keeps at least m + 1 - q - k q of its
 one diagonal (text position minus passage position).  Three filters of rising cost use this:
 windows of text with too few benchmark q-grams of any kind are skipped; in the others, q-grams are
 counted per passage in overlapping bands of diagonals; bands that reach the bound are aligned.
+
+Short items are too close to common speech for edits: they are searched word for word, by hashes of
+all strings of their lengths that begin at a word.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,7 @@ EDITS = 0.08
 PASSAGE = 128
 #: Excerpts are known by shorter passages, one every `STRIDE` bytes: any `EXCERPT + STRIDE - 1` bytes hold one.
 EXCERPT, STRIDE = 64, 16
-#: Items of fewer bytes are too short to tell a leak from common speech.
+#: Items of fewer bytes are found only without edits, between word borders.
 LEAST = 48
 #: Benchmark bytes that are indexed and sent to the tasks at once.
 INDEX_BYTES = 16 << 20
@@ -33,7 +38,11 @@ CHUNK = 1 << 20
 
 #: ASCII bytes in lower case and with plain spaces, and the other kinds of white space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\v\f\r" else b for b in range(256))
+#: 1 for ASCII letters and digits, 2 for all but the first byte of other characters.
+IN_WORD = bytes(2 if 128 <= b < 192 else b < 128 and chr(b).isalnum() for b in range(256))
 SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Letters of scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(64 - 23)
 
@@ -75,6 +84,29 @@ def passages(text: bytes) -> list[bytes]:
     return list(dict.fromkeys(found))
 
 
+def _border(text: bytes, at: int) -> bool:
+    """Whether no word goes on across this place."""
+    before, after = text[max(0, at - 4):at].decode("utf-8", "ignore")[-1:], text[at:at + 4].decode("utf-8", "ignore")[:1]
+    return not all(c and category(c)[0] in "LMN" and not UNSPACED.match(c) for c in (before, after))
+
+
+def _strings(text: bytes, lengths: list[int], starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length (ascending): the starts of strings so long, and 23-bit hashes of these."""
+    part, size = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    for length in lengths:
+        if length > len(text):
+            return
+        while 2 * size <= length:
+            part, size = _joined(part[:-size], part[size:]), 2 * size
+        at = starts[:np.searchsorted(starts, len(text) - length, "right")]
+        yield length, at, _joined(part[at], part[at + length - size]) >> _SHIFT
+
+
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a * _MIX + b) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def _within(want: bytes, text: bytes, most: int) -> bool:
     """Whether the text holds `want` with at most so many edits, by Myers' bit vectors."""
     at: dict[int, int] = {}
@@ -101,6 +133,7 @@ class Index:
 
     items: list[tuple[int, bytes]]
     texts: list[bytes] = field(init=False)
+    short: dict[bytes, list[int]] = field(init=False)
 
     def __post_init__(self) -> None:
         found = [(item, p) for item, text in self.items for p in passages(text)]
@@ -116,6 +149,15 @@ class Index:
         self.bound = np.maximum(1, sizes - self.edits * Q).astype(np.int64)
         self.known = np.zeros(1 << 23, bool)
         self.known[(self.grams * _MIX) >> _SHIFT] = True
+        self.short = {}
+        for item, text in self.items:
+            if 0 < len(plain(text).strip()) < LEAST:
+                self.short.setdefault(b" ".join(plain(text).split()), []).append(item)
+        self.lengths = sorted({len(t) for t in self.short})
+        self.begun = np.zeros(1 << 23 if self.short else 0, bool)
+        for text in self.short:
+            for _, _, key in _strings(text, [len(text)], np.zeros(1, np.int64)):
+                self.begun[key] = True
 
     def leaks(self, given: bytes) -> list[tuple[int, int, int, int]]:
         """The best match of each item: item, first byte, byte after the last, edits.
@@ -136,10 +178,29 @@ class Index:
                     lo, hi, edits = hit
                     if item not in best or (short, edits) < (size[item], best[item][2]):
                         best[item], size[item] = (base + lo, base + hi, edits), short
+        best |= self._short_leaks(text) if self.short else {}
         items = sorted(best)
         spans = places(given, [best[item][:2] for item in items])
         return [(item, *span, best[item][2]) for item, span in zip(items, spans)]
 
+    def _short_leaks(self, text: bytes) -> dict[int, tuple[int, int, int]]:
+        """The first place of each short item; runs of spaces count as one."""
+        packed, found = re.sub(b"  +", b" ", text), {}
+        for base in range(0, len(packed), CHUNK):
+            part = packed[base:base + CHUNK + LEAST]
+            kind = np.frombuffer(part.translate(IN_WORD), np.uint8)
+            starts = np.flatnonzero((kind == 0) | (kind == 1) & (np.append(0, kind[:-1]) != 1))
+            for length, at, key in _strings(part, self.lengths, starts):
+                for i in at[self.begun[key]].tolist():
+                    same = part[i:i + length]
+                    if same in self.short and same not in found and _border(packed, base + i) and _border(packed, base + i + length):
+                        found[same] = base + i
+        if not found:
+            return {}
+        spaces = np.frombuffer(text, np.uint8) == 32
+        own = np.flatnonzero(~(spaces & np.append(False, spaces[:-1])))
+        return {item: (int(own[i]), int(own[i + len(same) - 1]) + 1, 0) for same, i in found.items() for item in self.short[same]}
+
     def _bands(self, text: bytes) -> list[tuple[int, int]]:
         """Passages and text positions where a band of diagonals reaches the passage's bound."""
         grams = _grams(text)
@@ -200,7 +261,8 @@ def find_leaks(docs: DataFrame, index: Index, carry=("doc_id",)) -> DataFrame:
     """The carried columns in `doc`, and `leaks`: the items found in the text, with place and edits.
 
     Case and kinds of white space make no difference.  An unedited excerpt of 79 bytes is surely
-    found, and so is one with edits if it holds a passage of `EXCERPT` bytes within the budget.  NULL and empty texts have no leaks.
+    found, and so is one with edits if it holds a passage of `EXCERPT` bytes within the budget.
+    Items under `LEAST` bytes are found word for word.  NULL and empty texts have no leaks.
     """
     sent = docs.sparkSession.sparkContext.broadcast(index)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("edits", pa.int64())]))

@@ -238,3 +238,15 @@ def test_leaks_of_any_79_bytes_of_an_item():
     for at in range(len(item) - 78):
         (found, first, last, edits), = index.leaks(f"{prose(20)} {item[at:at + 79]} {prose(20)}".encode())
         assert (found, edits) == (1, 0) and last - first == 64
+
+
+def test_short_items_are_found_word_for_word():
+    items = {1: "Who wrote it?", 2: "two  plus two", 3: "首都はどこ", 4: "été", 5: "a", 6: " ", 7: "who wrote it?"}
+    index = decontaminate.Index([(i, t.encode()) for i, t in items.items()])
+    texts = {"«WHO\n  wrote it?»": [1, 7], "Who wrote its": [], "xtwo plus two": [], "is two plus two\u00a0four": [2], "日本の首都はどこですか": [3],
+             "L’ÉTÉ.": [4], "étés répété": [], "it is a": [5], "": [], "b" * decontaminate.CHUNK + " two plus two": [2]}
+    for text, found in texts.items():
+        leaks = index.leaks(text.encode())
+        assert [i for i, *_ in leaks] == found, text[-30:]
+        for item, first, last, _ in leaks:
+            assert " ".join(text.encode()[first:last].decode().lower().split()) == " ".join(items[item].lower().split())
