@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from furlong.export.fs import delete_own
 from furlong.session import run_folder
@@ -73,16 +73,3 @@ class Scratch:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """A table written to a work folder of its own and read back."""
     return Scratch(df.sparkSession, purpose).store("table", df)
-
-
-def stored_numbers(df: DataFrame, column: str) -> DataFrame:
-    """A column of a stored table with each row's `number` from 0 in the order in which it is read.
-
-    Spark splits a table's files by their sizes alone, so reads of other columns under the same
-    settings give the same order.  `df` must be as read, without shuffles.
-    """
-    row = F.monotonically_increasing_id()
-    rows = df.select(column, F.shiftright(row, 33).alias("part"), row.bitwiseAND((1 << 33) - 1).alias("row"))
-    counts = rows.groupBy("part").agg(F.count("*").alias("n"))
-    before = counts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").select(column, (F.col("before") + F.col("row")).alias("number"))

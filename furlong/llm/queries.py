@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions
 
 from furlong.llm import (decontaminate, language, licences, multi_index, prefix_bpe, separator_scan, simhash, suffix_dedup,
                          token_files, toxicity)
-from furlong.llm.batches import stored_numbers, stored
+from furlong.llm.batches import stored
 from furlong.session import run_folder
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names.
@@ -84,9 +84,9 @@ def q_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, by searching flat token files for end-of-document ids."""
     end, docs = 49407, table(spark, data_dir, "documents")
     path = f"{run_folder(spark, 'flat-tokens')}/files"
-    separator_scan.write_flat(token_files.encode_words(docs, tokenizer_definition(), kind="<u2", ordered=False), path, end)
-    counts = separator_scan.count_tokens(spark, path, end)
-    return stored_numbers(docs, "doc_id").join(counts, "number").select("doc_id", "number", "n_tokens", "start")
+    encoded = token_files.encode_words(docs, tokenizer_definition(), kind="<u2", ordered=False)
+    flat, names = separator_scan.write_named(encoded, path, end)
+    return names.join(separator_scan.count_tokens(spark, flat, end), "number").select("doc_id", "number", "n_tokens", "start")
 
 
 def q_language(spark: SparkSession, data_dir: str) -> DataFrame:

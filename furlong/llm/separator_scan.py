@@ -30,6 +30,27 @@ def write_flat(encoded: DataFrame, path: str, end: int, kind: str = "<u2") -> No
      .option("lineSep", np.array([end], kind).tobytes().decode("latin-1")).text(path))
 
 
+def write_named(encoded: DataFrame, path: str, end: int, kind: str = "<u2") -> tuple[str, DataFrame]:
+    """Write rows of `doc_id` and `ids` to flat files in a new folder, and in the same pass which document is where.
+
+    Returns the folder of the flat files and a table of doc_id and `number`, which is that of `count_tokens`.
+    Every task writes its ids and its names from the same rows, so nothing depends on how a table is read again.
+    """
+    separator = np.array([end], kind).tobytes().decode("latin-1")
+    both = F.array(F.struct(F.lit(0).alias("names"), F.col("ids").cast("string").alias("value")),
+                   F.struct(F.lit(1).alias("names"), F.concat_ws(" ", "row", F.col("doc_id").cast("string")).alias("value")))
+    (encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids").select("row", F.inline(both))
+     .sortWithinPartitions("names", "row").select("names", "value")
+     .write.partitionBy("names").option("encoding", "ISO-8859-1").option("lineSep", separator).text(path))
+    lines = encoded.sparkSession.read.schema("value string").option("encoding", "ISO-8859-1").option("lineSep", separator)
+    word, row = F.split("value", " "), F.col("row")
+    rows = (lines.text(f"{path}/names=1").select(F.get(word, F.lit(0)).cast("long").alias("row"), F.get(word, F.lit(1)).cast("long").alias("doc_id"))
+            .select("doc_id", F.shiftright(row, 33).alias("part"), row.bitwiseAND((1 << 33) - 1).alias("row")))
+    counts = rows.groupBy("part").agg(F.count("*").alias("n"))
+    before = counts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
+    return f"{path}/names=0", rows.join(before, "part").select("doc_id", (F.col("before") + F.col("row")).alias("number"))
+
+
 def separators(spark: SparkSession, path: str, end: int, kind: str = "<u2", block: int = BLOCK_BYTES) -> DataFrame:
     """File, block and position (in ids, from the file's start) of every end id."""
     files = spark.read.format("binaryFile").load(path).where("length > 0").select(F.col("path").alias("file"), "length")

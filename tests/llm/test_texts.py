@@ -250,3 +250,20 @@ def test_short_items_are_found_word_for_word():
         assert [i for i, *_ in leaks] == found, text[-30:]
         for item, first, last, _ in leaks:
             assert " ".join(text.encode()[first:last].decode().lower().split()) == " ".join(items[item].lower().split())
+
+
+def test_flat_files_name_their_documents_however_the_table_is_read_again(spark, tmp_path):
+    rows = [(i if i else None, bytes(2 * (i % 97))) for i in range(3000)]
+    table = f"{tmp_path}/encoded"
+    for n in (1700, 300, 1000):
+        spark.createDataFrame(rows[:n], "doc_id long, ids binary").coalesce(1).write.mode("append").parquet(table)
+        rows = rows[n:]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        path, names = separator_scan.write_named(spark.read.parquet(table), f"{run_folder(spark, 'test')}/named", 49407)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+        found = names.join(separator_scan.count_tokens(spark, path, 49407), "number").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(found) == 3000 and all(r.n_tokens == (r.doc_id or 0) % 97 for r in found)
