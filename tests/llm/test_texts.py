@@ -267,3 +267,15 @@ def test_flat_files_name_their_documents_however_the_table_is_read_again(spark,
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert len(found) == 3000 and all(r.n_tokens == (r.doc_id or 0) % 97 for r in found)
+
+
+def test_short_licence_notices_and_own_templates(docs):
+    scan = licences.scanner((*licences.TEMPLATES.items(), *licences.BODIES), licences.NOTICES).scan
+    for text, labels in {"This work is licensed under the GNU General Public License, version 3": {"gpl"},
+                         "Released under the terms of the GNU Lesser General Public License.": {"lgpl"},
+                         "This work is licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+                         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+                         "He spoke about the general public": set()}.items():
+        assert set(scan(text.encode())[2]) == labels
+    own = licences.scan_licences(docs({1: "Only cats may read this text"}), templates=[("cats", "only cats may read this")])
+    assert [t.label for t in own.first().templates] == ["cats"]
