@@ -36,13 +36,13 @@ class Cells:
         a, b = ((h @ c.T - (c * c).sum(axis=1) / 2).argmax(axis=1) for h, c in zip((x[:, :cut], x[:, cut:]), self.halves))
         return a * len(self.halves[1]) + b
 
-    def visited(self, query: np.ndarray, share: float) -> np.ndarray:
-        """The cells to search for a query, as flags."""
+    def visited(self, query: np.ndarray, share: float, least: int) -> np.ndarray:
+        """The cells to search for a query, as flags: they hold this share of all vectors, and so many at least."""
         cut, flags = self.halves[0].shape[1], np.zeros(self.sizes.size, bool)
         near = [-(c @ h) for h, c in zip((query[:cut], query[cut:]), self.halves)]
         order = [x.argsort() for x in near]
         (a, b), width = (x[o].tolist() for x, o in zip(near, order)), len(self.halves[1])
-        heap, wanted, seen = [(a[0] + b[0], 0, 0)], share * self.sizes.sum(), 0
+        heap, wanted, seen = [(a[0] + b[0], 0, 0)], max(share * self.sizes.sum(), least), 0
         while heap and seen < wanted:
             _, i, j = heappop(heap)
             cell = order[0][i] * width + order[1][j]
@@ -120,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32,
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            flags = [np.packbits(cells.visited(x, share)).tobytes() for x in (_matrix(b.column(1)) if b.num_rows else ())]
+            flags = [np.packbits(cells.visited(x, share, k + 1)).tobytes() for x in (_matrix(b.column(1)) if b.num_rows else ())]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(flags, pa.binary())], ["vec_id", "x", "cells"])
 
     queries = stored(index.where(is_query).select("vec_id", "x").repartition("vec_id")

@@ -27,3 +27,9 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.rank, r.vec_id) for r in multi_index.nearest(few, "vec_id = 0").orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert multi_index.nearest(few.where("vec_id > 5"), "vec_id = 0").count() == 0
+
+
+def test_small_tables_give_all_candidates(spark):
+    x = np.random.default_rng(4).normal(size=(10, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    assert multi_index.nearest(df, "vec_id < 3", k=20).count() == 3 * 9
