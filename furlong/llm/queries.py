@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
-from furlong.llm import (decontaminate, language, licences, multi_index, prefix_bpe, separator_scan, simhash, suffix_dedup,
-                         token_files, toxicity)
+from furlong.llm import (block_search, decontaminate, fill_middle, language, licences, multi_index, prefix_bpe, separator_scan,
+                         simhash, source_divergence, suffix_dedup, token_files, toxicity)
 from furlong.llm.batches import stored
 from furlong.session import run_folder
 
@@ -111,3 +111,21 @@ def q_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def q_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return multi_index.nearest(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def q_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector, in whole 64ths."""
+    return block_search.top_products(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def q_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each of them."""
+    return source_divergence.divergences(table(spark, data_dir, "documents"), least=30, top=50).select(
+        "lang", "source", "part", "item", "value", "rank")
+
+
+def q_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its lines in fill-in-the-middle order, and the text rebuilt from that."""
+    return fill_middle.fill_in_middle(table(spark, data_dir, "documents")).select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
