@@ -20,6 +20,17 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit("").cast("binary"))
 
 
+def quoted(columns: Sequence[str], within: str = "") -> list[Column]:
+    """Columns by their whole names, which may hold dots; `within` is the struct that they are in."""
+    return [F.col(f"{within}`{c}`") for c in columns]
+
+
+def written_order(file: str = "file") -> list[Column]:
+    """Spark's files in the order of the tasks that wrote them, however many digits their numbers have."""
+    name = F.element_at(F.split(F.col(file), "/"), -1)
+    return [F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("long"), F.col(file)]
+
+
 def _blocks(sizes: list[int]) -> Iterator[tuple[int, int]]:
     begin = total = 0
     for i, size in enumerate(sizes):

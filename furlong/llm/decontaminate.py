@@ -31,8 +31,8 @@ PASSAGE = 128
 EXCERPT, STRIDE = 64, 16
 #: Items of fewer bytes are found only without edits, between word borders.
 LEAST = 48
-#: Benchmark bytes that are indexed and sent to the tasks at once.
-INDEX_BYTES = 16 << 20
+#: Benchmark bytes that are indexed and sent to the tasks at once; an index takes up to 150 times as many.
+INDEX_BYTES = 512 << 10
 #: Text bytes that are searched at once.
 CHUNK = 1 << 20
 

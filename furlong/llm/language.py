@@ -62,7 +62,7 @@ def train(docs: DataFrame, max_rows: int = 20_000) -> Model:
     """Learn from text and lang of at most `max_rows` documents, those with the smallest hash of
     their id; rows without lang are ignored.  Tasks count n-grams, and the counts are added up."""
     sample = docs.where("lang is not null").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", text_bytes().alias("text")).join(sample.dropDuplicates(["doc_id"]), "doc_id")
+    rows = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(sample.dropDuplicates(["doc_id"])), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

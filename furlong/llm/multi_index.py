@@ -90,7 +90,7 @@ def _best(query: np.ndarray, score: np.ndarray, vector: np.ndarray, k: int) -> n
     return order[rank < k]
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32, share: float = 0.55) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = 32, share: float = 0.7) -> DataFrame:
     """Each query's k nearest other vectors found: query_id, rank from 1, vec_id and score.
 
     `vectors` has vec_id (unique) and embedding; `is_query` is an SQL condition on vec_id.  `share`

@@ -18,18 +18,22 @@ def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 class PieceIds(dict):
     """Numbers distinct pieces and keeps their ids in one flat array.
 
-    `encode` turns a list of pieces into their ids, joined, and the number of ids of each.  Beyond `limit` pieces the table
-    starts afresh, so that memory stays bounded; results don't depend on it.
+    `encode` turns a list of pieces into their ids, joined, and the number of ids of each.  Beyond about `limit` bytes
+    the table starts afresh, so that memory stays bounded; results don't depend on it.
     """
 
+    #: Bytes of memory that a piece takes besides its own.
+    EACH = 200
+
     def __init__(self, encode: Callable[[list], tuple[np.ndarray | list[int], np.ndarray | list[int]]],
-                 limit: int = 400_000) -> None:
+                 limit: int = 96 << 20) -> None:
         super().__init__()
         self.encode, self.limit = encode, limit
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
+        self.bytes = 0
         self.new: list = []
         self.pool, self.used = np.empty(1 << 16, np.uint32), 0
         self.sizes, self.starts = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
@@ -41,7 +45,7 @@ class PieceIds(dict):
 
     def ids(self, pieces: list) -> np.ndarray:
         """The ids of all pieces, joined, as unsigned 32-bit integers."""
-        if len(self) > self.limit:
+        if self.bytes > self.limit:
             self._reset()
         at = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.new:
@@ -51,6 +55,7 @@ class PieceIds(dict):
     def _add(self) -> None:
         ids, sizes = map(np.asarray, self.encode(self.new))
         first = len(self) - len(self.new)
+        self.bytes += self.EACH * len(self.new) + sum(map(len, self.new)) + 4 * len(ids)
         while self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
         while len(self) > len(self.sizes):

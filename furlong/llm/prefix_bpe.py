@@ -12,6 +12,7 @@ import os
 from base64 import b64decode
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,6 +25,10 @@ from furlong.llm.piece_ids import PieceIds, gather
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Pairs of tokens whose border is remembered.
+BORDERS = 250_000
+
+
 class Vocabulary:
     """Tokens by rank: a lower rank merges first, and single bytes have the lowest ranks."""
 
@@ -33,10 +38,30 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.token[rank] = token
         self.singles = max(r for t, r in ranks.items() if len(t) == 1) + 1
-        self.longest = max(map(len, ranks))
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.sizes = list(map(len, self.token))
+        self.longest = max(self.sizes)
+        self._finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in ranks.items():
+            self._finder.add_word(token.decode("latin-1"), rank)
+        self._finder.make_automaton()
+        self._apart: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int]] = {}
 
+    def extend(self, text: bytes, last: list[int], size: int) -> None:
+        """Add to the last tokens of a text's prefixes those that are missing, up to the prefix of `size` bytes.
+
+        The finder tells all tokens that end at each byte; one of them stays apart from what is before it.
+        """
+        sizes, known, apart, next_size = self.sizes, self._apart.get, self.apart, len(last)
+        for at, rank in self._finder.iter(text.decode("latin-1"), max(0, next_size - self.longest), size):
+            if at + 1 == next_size:
+                begin = next_size - sizes[rank]
+                if not begin or known(last[begin] << 32 | rank) or apart(last[begin], rank):
+                    last.append(rank)
+                    next_size += 1
+        if next_size <= size:
+            raise ValueError("the vocabulary lacks a single byte of the text")
+
     def halves(self, rank: int) -> tuple[int, int]:
         """The two tokens whose merge makes a token."""
         if rank not in self._halves:
@@ -54,7 +79,7 @@ class Vocabulary:
         Going back in time, the younger of the tokens at the border is undone again and again.
         They stay apart unless what lies at the border at some time would have merged sooner.
         """
-        key = a, b
+        key = a << 32 | b
         if before is None and key in self._apart:
             return self._apart[key]
         limit, result = len(self.token) if before is None else before, True
@@ -69,7 +94,7 @@ class Vocabulary:
             else:
                 limit, b = b + 1, self.halves(b)[0]
         if before is None:
-            if len(self._apart) > 1_000_000:
+            if len(self._apart) > BORDERS:
                 self._apart.clear()
             self._apart[key] = result
         return result
@@ -84,29 +109,20 @@ class PrefixEncoding:
 
     def append(self, more: bytes) -> None:
         self.text += more
-        while len(self.last) <= len(self.text):
-            self.last.append(self._token_at(len(self.last)))
-
-    def _token_at(self, end: int) -> int:
-        v, last = self.vocabulary, self.last
-        for begin in range(max(0, end - v.longest), end):
-            rank = v.ranks.get(self.text[begin:end])
-            if rank is not None and (not begin or v.apart(last[begin], rank)):
-                return rank
-        raise ValueError("the vocabulary lacks a single byte of the text")
+        self.vocabulary.extend(self.text, self.last, len(self.text))
 
     def replace(self, begin: int, end: int, new: bytes) -> None:
         """Put `new` in place of text[begin:end].  Once as many last tokens as the longest token
         has bytes agree with the old ones, the rest do too and are kept."""
-        old, after = self.last, begin + len(new)
+        old, at, step = self.last, begin + len(new), self.vocabulary.longest
         self.text, self.last = self.text[:begin] + new + self.text[end:], old[:begin + 1]
-        agree = 0
-        while len(self.last) <= len(self.text):
-            at = len(self.last)
-            self.last.append(self._token_at(at))
-            agree = agree + 1 if at > after and self.last[at] == old[at - after + end] else 0
-            if agree >= self.vocabulary.longest:
-                self.last += old[at - after + end + 1:]
+        self.vocabulary.extend(self.text, self.last, at)
+        while at < len(self.text):
+            self.vocabulary.extend(self.text, self.last, min(at + step, len(self.text)))
+            if self.last[at + 1:] == old[end + 1:end + 1 + step]:
+                self.last += old[end + 1 + step:]
+                break
+            at, end = at + step, end + step
 
     def tokens(self) -> list[int]:
         at, found = len(self.text), []
@@ -158,7 +174,9 @@ def rank_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = No
 
 
 def encode(docs: DataFrame, ranks: bytes, carry=("doc_id",)) -> DataFrame:
-    """Encode every whole text: the carried columns in `doc`, and `ids`.  NULL counts as empty."""
+    """Encode every whole text and decode it again: the carried columns in `doc`, `ids`, and `decoded`, the
+    bytes that the ids stand for.  NULL counts as empty.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def prepare():
@@ -167,23 +185,9 @@ def encode(docs: DataFrame, ranks: bytes, carry=("doc_id",)) -> DataFrame:
         def apply(texts: list[bytes]) -> list[pa.Array]:
             ids = [c.encode(t.decode("utf-8", "replace")) for t in texts]
             flat = np.concatenate(ids).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))]
+            return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat)),
+                    pa.array([c.decode(x) for x in ids], pa.binary())]
 
         return apply
 
-    return map_texts(docs, prepare, "ids array<int>", carry)
-
-
-def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add `decoded`, the bytes that `ids` stand for; NULL ids give none."""
-    sent = encoded.sparkSession.sparkContext.broadcast(ranks)
-    schema = encoded.selectExpr("*", "cast('' as binary) as decoded").schema
-    place = encoded.columns.index("ids")
-
-    def run(batches):
-        c = codec(sent.value)
-        for b in batches:
-            texts = [c.decode(x.values.to_numpy()) if x.is_valid else b"" for x in b.column(place)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.binary())], schema.names)
-
-    return encoded.mapInArrow(run, schema)
+    return map_texts(docs, prepare, "ids array<int>, decoded binary", carry)

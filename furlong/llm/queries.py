@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions
 
 from furlong.llm import (block_search, decontaminate, fill_middle, language, licences, multi_index, prefix_bpe, separator_scan,
                          simhash, source_divergence, suffix_dedup, token_files, toxicity)
-from furlong.llm.batches import stored
+from furlong.llm.batches import stored, written_order
 from furlong.session import run_folder
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names.
@@ -54,11 +54,10 @@ def q_leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE, and decoded again."""
-    ranks = prefix_bpe.rank_file()
-    both = prefix_bpe.decode(prefix_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
-    return both.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return prefix_bpe.encode(table(spark, data_dir, "documents"), prefix_bpe.rank_file()).select(
+        "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def tokenizer_definition() -> str:
@@ -69,12 +68,12 @@ def tokenizer_definition() -> str:
 def q_token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids as read back from block files written in the order of doc_id."""
     path = f"{run_folder(spark, 'token-blocks')}/files"
-    token_files.write_blocks(token_files.encode_words(table(spark, data_dir, "documents"), tokenizer_definition(), end=1), path)
+    token_files.write_blocks(table(spark, data_dir, "documents"), tokenizer_definition(), path, end=1)
     docs = stored(token_files.read_blocks(spark, path).select(
         "file", "place", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32")), "token-blocks")
     files = docs.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = files.select("file", (F.sum("n").over(W.orderBy("file")) - F.col("n")).alias("before"))
+    before = files.select("file", (F.sum("n").over(W.orderBy(*written_order())) - F.col("n")).alias("before"))
     within = F.sum("n_tokens").over(W.partitionBy("file").orderBy("place"))
     return docs.join(before, "file").select(
         "doc_id", (F.col("before") + within - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
@@ -84,7 +83,7 @@ def q_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, by searching flat token files for end-of-document ids."""
     end, docs = 49407, table(spark, data_dir, "documents")
     path = f"{run_folder(spark, 'flat-tokens')}/files"
-    encoded = token_files.encode_words(docs, tokenizer_definition(), kind="<u2", ordered=False)
+    encoded = token_files.encode_words(docs, tokenizer_definition(), kind="<u2")
     flat, names = separator_scan.write_named(encoded, path, end)
     return names.join(separator_scan.count_tokens(spark, flat, end), "number").select("doc_id", "number", "n_tokens", "start")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
-from furlong.llm.batches import stored
+from furlong.llm.batches import stored, written_order
 
 #: Bytes of a block.
 BLOCK_BYTES = 8 << 20
@@ -73,11 +73,11 @@ def count_tokens(spark: SparkSession, path: str, end: int, kind: str = "<u2", bl
     """Documents of flat token files in order: `number` from 0, n_tokens (without end id) and start.
 
     Documents end with an end id and don't span files; `start` counts all ids before a document in
-    its file.  Files are taken in the order of their names.
+    its file.  Files are taken in the order of the tasks that wrote them.
     """
     found = stored(separators(spark, path, end, kind, block), "token-counts")
     blocks = found.groupBy("file", "block").agg(F.count("*").alias("n"), F.max("at").alias("last"))
-    order = W.orderBy("file", "block")
+    order = W.orderBy(*written_order(), "block")
     before = blocks.select(
         "file", "block", F.coalesce(F.sum("n").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("documents"),
         F.coalesce(F.max("last").over(W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)),

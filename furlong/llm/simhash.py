@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
-from furlong.llm.batches import map_texts, stored
+from furlong.llm.batches import map_texts, quoted, stored
 from furlong.llm.components import connected_components
 
 #: Buckets of up to so many fingerprints are compared pair by pair, larger ones by wildcards.
@@ -103,4 +103,4 @@ def without_near_copies(docs: DataFrame, width: int = 3, radius: int = 2) -> Dat
     Rows without doc_id stay; rows that share a doc_id stay or go together.
     """
     gone = near_copies(docs, width, radius).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(quoted(docs.columns))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from furlong.llm.batches import map_texts
+from furlong.llm.batches import map_texts, text_bytes
 from furlong.llm.piece_ids import PieceIds, gather
 
 MAGIC = b"PFR1"
@@ -176,38 +176,38 @@ def word_ids(definition: str) -> PieceIds:
     return PieceIds(WordEncoder(definition))
 
 
-def encode_words(docs: DataFrame, definition: str, end: int | None = None, kind: str = "<u4",
-                 ordered: bool = True) -> DataFrame:
-    """Each document's `ids` as bytes of unsigned integers, in the order of doc_id or as stored.
+def encode_words(docs: DataFrame, definition: str, kind: str = "<u4") -> DataFrame:
+    """Each document's `ids` as bytes of unsigned integers, in the order of the rows.
 
     `definition` is the JSON text of a tokenizer that ignores case and whose pieces never span white
-    space; `end` is an id to put after each document.  NULL texts count as empty.
+    space.  NULL texts count as empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
-    last = np.array([] if end is None else [end], np.uint32)
 
     def prepare():
         words = word_ids(sent.value)
-        return lambda texts: [pa.array([np.append(words.ids(t.lower().split()), last).astype(kind).tobytes() for t in texts],
-                                       pa.binary())]
+        return lambda texts: [pa.array([words.ids(t.lower().split()).astype(kind).tobytes() for t in texts], pa.binary())]
+
+    return map_texts(docs, prepare, "ids binary").select("doc.doc_id", "ids")
+
 
-    rows = docs.select("doc_id", "text")
-    if ordered:
-        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return map_texts(rows, prepare, "ids binary").select("doc.doc_id", "ids")
+def write_blocks(docs: DataFrame, definition: str, path: str, end: int | None = None) -> None:
+    """Encode documents like `encode_words` and write them in the order of doc_id as block files in a new folder.
 
+    `end` is an id to put after each document.  A task encodes and packs in one go, with one Python worker.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(definition)
+    last = np.array([] if end is None else [end], np.uint32)
 
-def write_blocks(encoded: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) rows, in their order, as block files in a new folder."""
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frame() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([pack_frame(docs, ids)], pa.binary())], ["value"])
 
-        docs, ids, size = [], [], 0
+        words, docs, ids, size = word_ids(sent.value), [], [], 0
         for b in batches:
-            for doc, data in zip(b.column("doc_id").to_pylist(), b.column("ids")):
+            for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
                 docs.append(doc)
-                ids.append(np.frombuffer(data.as_py(), "<u4"))
+                ids.append(np.append(words.ids(text.as_py().lower().split()), last))
                 size += len(ids[-1])
                 if size >= FRAME_IDS:
                     yield frame()
@@ -215,7 +215,8 @@ def write_blocks(encoded: DataFrame, path: str) -> None:
         if docs:
             yield frame()
 
-    (encoded.mapInArrow(frames, "value binary").select(F.col("value").cast("string"))
+    (docs.select("doc_id", text_bytes().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(frames, "value binary").select(F.col("value").cast("string"))
      .write.option("maxRecordsPerFile", FRAMES).option("lineSep", "\n").text(path))
 
 

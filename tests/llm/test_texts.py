@@ -136,7 +136,7 @@ def test_prefix_bpe_equals_the_usual_merging(docs):
     codec = prefix_bpe.codec(ranks)
     usual = tiktoken.Encoding("usual", pat_str=prefix_bpe.SPLIT, mergeable_ranks=codec.vocabulary.ranks, special_tokens={})
     texts = {i: "".join(RANDOM.choice("aab the'sé漢🙂\n  \t12!?Ü") for _ in range(i)) for i in range(150)} | {200: None}
-    rows = prefix_bpe.decode(prefix_bpe.encode(docs(texts), ranks), ranks).collect()
+    rows = prefix_bpe.encode(docs(texts), ranks).collect()
     assert {r.doc.doc_id: r.ids for r in rows} == {i: usual.encode_ordinary(t or "") for i, t in texts.items()}
     assert all(bytes(r.decoded).decode() == (texts[r.doc.doc_id] or "") for r in rows)
 
@@ -169,12 +169,12 @@ def test_token_files_round_trip_and_scan(spark, docs):
         definition = f.read()
     expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for _, t in sorted(texts.items())]
     folder = run_folder(spark, "test")
-    encoded = token_files.encode_words(docs(texts), definition, end=1)
-    token_files.write_blocks(encoded, f"{folder}/blocks")
+    token_files.write_blocks(docs(texts), definition, f"{folder}/blocks", end=1)
     rows = token_files.read_blocks(spark, f"{folder}/blocks").orderBy("file", "place").collect()
     assert [r.doc_id for r in rows] == sorted(texts)
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [x + [1] for x in expected]
-    separator_scan.write_flat(token_files.encode_words(docs(texts), definition, kind="<u2"), f"{folder}/flat", 49407)
+    ordered = docs(texts).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    separator_scan.write_flat(token_files.encode_words(ordered, definition, kind="<u2"), f"{folder}/flat", 49407)
     for block in (64, 1 << 20):
         counts = separator_scan.count_tokens(spark, f"{folder}/flat", 49407, block=block).orderBy("number").collect()
         assert [(r.number, r.n_tokens) for r in counts] == [(i, len(x)) for i, x in enumerate(expected)]
