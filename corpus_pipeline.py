@@ -1,7 +1,8 @@
 """Cleaning a document corpus for language-model training, stage by stage.
 
 Run it with `run(spark, folder)`; `folder` holds `documents.parquet`, `labels.parquet` and
-`benchmark.parquet`.  Every stage reads what the one before it kept, as a stored table.
+`benchmark.parquet`.  Every stage reads what the one before it kept, as a stored table.  A NULL
+text counts as empty; empty texts are near-copies of each other, so the first of them stays.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from furlong.llm import decontaminate, prefix_bpe, simhash, suffix_dedup, toxicity
-from furlong.llm.batches import stored, text_bytes
+from furlong.llm.batches import quoted, stored, text_bytes
 
 #: Bytes from which on a passage that repeats is cut: about fifty words.
 PASSAGE = 250
@@ -29,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without later copies of passages of `PASSAGE` bytes or more; the first copy stays."""
     found = suffix_dedup.remove_repeats(docs, length=PASSAGE, keep_first=True, whole_characters=True)
-    return found.select("doc.*", F.col("kept").cast("string").alias("text")).select(docs.columns)
+    return found.select("doc.*", F.col("kept").cast("string").alias("text")).select(quoted(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,11 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The columns of the documents, their byte-level BPE ids, and whether these decode to the text."""
-    ranks = prefix_bpe.rank_file()
-    both = prefix_bpe.decode(prefix_bpe.encode(docs, ranks, docs.columns), ranks)
-    return both.select("doc.*", F.col("ids").alias("token_ids"), F.size("ids").alias("n_tokens"),
-                       (F.col("decoded") == text_bytes("doc.text")).alias("decodes"))
+    """The columns of the documents, their byte-level BPE ids, and whether these decode to the text.
+
+    Columns of the documents that are named like the new ones give way to them.
+    """
+    new = {"token_ids": F.col("ids"), "n_tokens": F.size("ids"), "decodes": F.col("decoded") == text_bytes("doc.text")}
+    return prefix_bpe.encode(docs, prefix_bpe.rank_file(), docs.columns).select(
+        *quoted([c for c in docs.columns if c.lower() not in new], "doc."), *[c.alias(name) for name, c in new.items()])
 
 
 STAGES = [
