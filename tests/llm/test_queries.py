@@ -93,7 +93,7 @@ def test_nearest_vectors_find_nine_in_ten(spark, folder):
 
 def test_pipeline_with_columns_of_any_name(spark, folder, tmp_path):
     import corpus_pipeline
-    passage = "The passage that several documents share, word for word, is long enough to be cut where it comes again. " * 4
+    passage = " ".join(f"Sentence {i} of a passage that two documents share." for i in range(9)) + " "
     benchmark = "Which river flows through the old town and how long is it from there to the sea in summer?"
     texts = {1: "A clean text about gardens and the weather in the north.", 2: "A clean text about gardens and the weather in the north.",
              3: f"One begins so. {passage}And ends here, with a story about boats.", 4: f"Another one: {passage}It goes on about trains.",
