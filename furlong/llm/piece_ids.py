@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import Any
 
 import numpy as np
 
+#: Characters or bytes of texts that are looked up together.
+TOGETHER = 1 << 20
+
 
 def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The slices pool[start:start + size], one after another."""
@@ -43,14 +48,27 @@ class PieceIds(dict):
         number = self[piece] = len(self)
         return number
 
-    def ids(self, pieces: list) -> np.ndarray:
-        """The ids of all pieces, joined, as unsigned 32-bit integers."""
+    def of_texts(self, texts: Iterable, split: Callable[[Any], list]) -> Iterator[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers.  Neighbouring texts are split and looked up together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(split(text))
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._of_pieces(held)
+                held, size = [], 0
+        yield from self._of_pieces(held)
+
+    def _of_pieces(self, texts: list[list]) -> Iterator[np.ndarray]:
         if self.bytes > self.limit:
             self._reset()
-        at = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        ends = np.cumsum([0, *map(len, texts)])
+        at = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1])
         if self.new:
             self._add()
-        return gather(self.pool, self.starts[at], self.sizes[at])
+        sizes = self.sizes[at]
+        ids, cuts = gather(self.pool, self.starts[at], sizes), np.append(0, np.cumsum(sizes))[ends]
+        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
 
     def _add(self) -> None:
         ids, sizes = map(np.asarray, self.encode(self.new))

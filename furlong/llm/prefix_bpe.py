@@ -154,8 +154,8 @@ class Codec:
             ends.append(len(ids))
         return ids, np.diff(ends)
 
-    def encode(self, text: str) -> np.ndarray:
-        return self.pieces.ids(self.split.findall(text))
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        return list(self.pieces.of_texts((t.decode("utf-8", "replace") for t in texts), self.split.findall))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return gather(self.bytes, self.starts[ids], self.sizes[ids]).tobytes()
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, ranks: bytes, carry=("doc_id",)) -> DataFrame:
         c = codec(sent.value)
 
         def apply(texts: list[bytes]) -> list[pa.Array]:
-            ids = [c.encode(t.decode("utf-8", "replace")) for t in texts]
+            ids = c.encode(texts)
             flat = np.concatenate(ids).astype(np.int32)
             return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat)),
                     pa.array([c.decode(x) for x in ids], pa.binary())]

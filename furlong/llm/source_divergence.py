@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from furlong.llm.batches import Scratch, text_bytes
 
 #: Bytes of the term prefixes that are counted before whole terms.
-WIDTHS = (3, 6)
+WIDTHS = (4, 9)
 #: Bits of the table of surviving prefixes.
 BITS = 1 << 23
 #: Distinct terms that a task holds before it passes its counts on.
@@ -110,7 +110,7 @@ def frequent_terms(docs: DataFrame, least: int, held: int = HELD, widths: Sequen
         def prefixes(_: Counter, seen: Counter, found: list[bytes], width: int = width) -> None:
             seen.update({t[:width] for t in set(found)})
 
-        frequent = (_counted(docs, kept, held, prefixes).groupBy("lang", F.col("term").alias("prefix"))
+        frequent = (_counted(docs.withColumn("source", F.lit("")), kept, held, prefixes).groupBy("lang", F.col("term").alias("prefix"))
                     .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least))
         kept = Survivors.of(frequent, width)
 

@@ -176,6 +176,10 @@ def word_ids(definition: str) -> PieceIds:
     return PieceIds(WordEncoder(definition))
 
 
+def split_words(text: bytes) -> list[bytes]:
+    return text.lower().split()
+
+
 def encode_words(docs: DataFrame, definition: str, kind: str = "<u4") -> DataFrame:
     """Each document's `ids` as bytes of unsigned integers, in the order of the rows.
 
@@ -186,7 +190,7 @@ def encode_words(docs: DataFrame, definition: str, kind: str = "<u4") -> DataFra
 
     def prepare():
         words = word_ids(sent.value)
-        return lambda texts: [pa.array([words.ids(t.lower().split()).astype(kind).tobytes() for t in texts], pa.binary())]
+        return lambda texts: [pa.array([x.astype(kind).tobytes() for x in words.of_texts(texts, split_words)], pa.binary())]
 
     return map_texts(docs, prepare, "ids binary").select("doc.doc_id", "ids")
 
@@ -205,9 +209,9 @@ def write_blocks(docs: DataFrame, definition: str, path: str, end: int | None =
 
         words, docs, ids, size = word_ids(sent.value), [], [], 0
         for b in batches:
-            for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
+            for doc, found in zip(b.column(0).to_pylist(), words.of_texts((t.as_py() for t in b.column(1)), split_words)):
                 docs.append(doc)
-                ids.append(np.append(words.ids(text.as_py().lower().split()), last))
+                ids.append(np.append(found, last))
                 size += len(ids[-1])
                 if size >= FRAME_IDS:
                     yield frame()
