@@ -15,24 +15,12 @@ import datetime as _dt
 from furlong.export import jobs as X
 from furlong.plans import marts
 from furlong.plans.queries import details_export_rows, refresh_job
-from furlong.plans.tables import replace_table
+from furlong.plans.rebuild import rebuild_marts
 from furlong.session import build_session
 from furlong.sources.scan import Sources
 from furlong.streaming import events
 
 
-def build_marts(spark, data_dir: str, out_dir: str, as_of: _dt.datetime) -> None:
-    src = Sources(spark, data_dir)
-    replace_table(spark, marts.mart_schedule(src.den1), f"{out_dir}/schedule", "schedule")
-    races = replace_table(spark, marts.mart_race(src.den1, src.sei1), f"{out_dir}/race", "race", True)
-    runners = replace_table(spark, marts.mart_runner(src), f"{out_dir}/race_uma", "race_uma", True)
-    replace_table(spark, marts.mart_workout(src.den2), f"{out_dir}/race_uma_chokyo", "race_uma_chokyo")
-    replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
-                  f"{out_dir}/race_uma_details", "race_uma_details", True)
-    replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(src, as_of), as_of),
-                  f"{out_dir}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
-
-
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="furlong")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -55,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if a.cmd == "marts":
         as_of = _dt.datetime.fromisoformat(a.as_of) if a.as_of else _dt.datetime.now(_dt.timezone.utc)
-        build_marts(spark, a.data_dir, a.out_dir, as_of)
+        rebuild_marts(Sources(spark, a.data_dir), a.out_dir, as_of)
     elif a.cmd == "export":
         src = Sources(spark, a.data_dir)
         if a.table == "schedule":

@@ -119,6 +119,20 @@ def payout_columns() -> list[Column]:
             place.alias("fukusho_haraimodoshi"), parse_int(place).alias("fukusho_haraimodoshi_num")]
 
 
+def own_number_payouts() -> tuple[Column, Column]:
+    """Win and place payout for the runner's own horse number, summed over the race's payout slots.
+
+    Numbers are compared as integers; missing or malformed payouts count 0.
+    """
+    def paid(kind: str, slots: int) -> Column:
+        own = parse_int("umaban")
+        each = [F.when(parse_int(f"{kind}{k}_umaban") == own, F.coalesce(parse_int(f"{kind}{k}_haraimodoshikin"), F.lit(0))).otherwise(0)
+                for k in range(1, slots + 1)]
+        return sum(each, F.lit(0).cast("bigint"))
+
+    return paid("tansho", 3), paid("fukusho", 5)
+
+
 def finish_time_columns() -> list[Column]:
     s = F.col("soha_time")
     c1, c23, c4 = F.substring(s, 1, 1), F.substring(s, 2, 2), F.substring(s, 4, 1)

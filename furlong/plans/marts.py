@@ -301,7 +301,7 @@ def mart_runner_columns(now: Column) -> list[Column]:
         c("race_code_uma_kol_partner").alias("chokyo_awase_uma_race_code_uma_kol"),
         c("race_code_kol_partner").alias("chokyo_awase_uma_race_code_kol"),
         c("chokyo_awase_uma_class"),
-        c("chokyo_awase_uma_kaku").alias("chokyo_awase_uma_kaku_kubun"),
+        c("chokyo_awase_uma_kaku_kubun"),
         c("chokyo_awase_uma_kakuue_win_flag"),
         c("chokyo_awase_time_sa_float"), c("chokyo_awase_kubun"),
         c("chokyo_awase_flag"), c("chokyo_awase_flag_label"),
@@ -447,12 +447,18 @@ def record_years(as_of: _dt.datetime) -> tuple[int, int]:
     return year - 3, year
 
 
+def jvd_key() -> Column:
+    """JV-Data race id of card or entry rows; NULL at local venues."""
+    return race.jvd_race_id("kaisai_nengappi", race.jvd_venue("keibajo_code"), "kaisai_kaiji", "kaisai_nichiji", "race_num")
+
+
 def trainer_rider_rows(src: Sources, as_of: _dt.datetime) -> DataFrame:
     """Finishing entries of the record's years with what the trainer x rider record needs.
 
-    The years are tested on the race day too, so that they reach the scan of the entries.  Each entry counts once per copy, per pedigree row and per live-odds announcement, like
-    the runner mart; the surface is that of the runner's own race result.  Only the joins
-    that can change the row count are made (the runner-id and race-id lookups are unique).
+    The years are tested on the race day too, so that they reach the scan of the entries.  Like the
+    runner-details mart, an entry counts once per copy, pedigree row, live-odds announcement and card
+    with its JV-Data race id, and its surface is that of this card's result: NULL at local venues.  Of
+    the other joins only those that give a column are made.
     """
     first, end = record_years(as_of)
     day = F.col("kaisai_nengappi")
@@ -463,11 +469,14 @@ def trainer_rider_rows(src: Sources, as_of: _dt.datetime) -> DataFrame:
             .join(ket, "ketto_toroku_bango", "left")
             .join(live, "race_code_uma_kol", "left"))
     pay = runner.payout_columns()
-    return workout.with_selected_slot(rows).select(
-        "race_code_uma_kol", "hasso_date", "chokyoshi_code", "chokyoshimei", "track_code1_dirtsiba_label",
+    entries = workout.with_selected_slot(rows).select(
+        "race_code_uma_kol", "hasso_date", "chokyoshi_code", "chokyoshimei",
         parse_int("kakutei_chakujun").alias("kakutei_chakujun_num"), "chokyo_kijosha",
-        pay[1], pay[3],
+        pay[1], pay[3], jvd_key().alias("race_code_jvd"),
     ).select("*", workout.rider_kind(F.col("chokyo_kijosha")).alias("chokyo_kijosha_kubun"))
+    surface = decode("track_code1_dirtsiba", codes.SURFACE).alias("track_code1_dirtsiba_label")
+    cards = race.join_race_result(src.den1, src.sei1).select(jvd_key().alias("race_code_jvd"), surface)
+    return left_join_skipping_null_keys(entries, cards, "race_code_jvd")
 
 
 def runner_finisher() -> Column:

@@ -21,6 +21,7 @@ from furlong.export.sink import csv_chunk_sink, read_back_counts
 from furlong.functions.columns import parse_int, parse_ymd, race_prefix
 from furlong.operators import marks, partner, race, runner, workout
 from furlong.plans import marts
+from furlong.plans.rebuild import rebuild_marts, stored_sizes
 from furlong.plans.tables import replace_table
 from furlong.session import run_folder
 from furlong.sources.scan import Sources, source_scan
@@ -124,6 +125,11 @@ def q_mart_trainer_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, record, run_folder(spark, "cross_kijosha_chokyoshi"), "cross_kijosha_chokyoshi")
 
 
+def q_rebuild_marts(spark: SparkSession, data_dir: str, run_at: _dt.datetime = TRAINER_RECORD_AS_OF) -> DataFrame:
+    """All six marts rebuilt as of one instant, with the columns and rows that are stored."""
+    return stored_sizes(spark, rebuild_marts(_src(spark, data_dir), run_folder(spark, "marts"), run_at))
+
+
 def write_race_table(spark: SparkSession, races: DataFrame, path: str) -> DataFrame:
     """Replace the race table at `path`, partitioned by start day; rows per stored day."""
     stored = replace_table(spark, races, path, "race", partition_by_start_day=True)
@@ -493,24 +499,15 @@ def refresh_job(spark: SparkSession, data_dir: str, root: str,
     `export_details` is set, the runner-details delta as well)."""
     def refresh(batch_id: int, n_events: int) -> dict:
         s = _src(spark, data_dir)
-        built = f"{root}/marts"
-        schedule = replace_table(spark, marts.mart_schedule(s.den1), f"{built}/schedule", "schedule")
-        races = replace_table(spark, marts.mart_race(s.den1, s.sei1), f"{built}/race", "race", True)
-        runners = replace_table(spark, marts.mart_runner(s), f"{built}/race_uma", "race_uma", True)
-        replace_table(spark, marts.mart_workout(s.den2), f"{built}/race_uma_chokyo", "race_uma_chokyo")
-        replace_table(spark, marts.mart_runner_details(runners.drop("hasso_day"), races.drop("hasso_day")),
-                      f"{built}/race_uma_details", "race_uma_details", True)
-        now = _dt.datetime.now(_dt.timezone.utc)
-        replace_table(spark, marts.mart_trainer_rider(marts.trainer_rider_rows(s, now), now),
-                      f"{built}/cross_kijosha_chokyoshi", "cross_kijosha_chokyoshi")
-        sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(schedule),
+        built = rebuild_marts(s, f"{root}/marts")
+        sched = X.run_export(spark, X.SCHEDULE, X.schedule_rows(built["schedule"]),
                              f"{root}/state/schedule", f"{root}/exports")
-        rac = X.run_export(spark, X.RACE, X.dated_rows(races.drop("hasso_day")),
+        rac = X.run_export(spark, X.RACE, X.dated_rows(built["race"]),
                            f"{root}/state/race", f"{root}/exports")
         report = {"schedule_rows": int(sched.manifest.count()), "schedule_files": len(sched.files),
                   "race_rows": int(rac.manifest.count()), "race_files": len(rac.files)}
         if export_details:
-            det = X.run_export(spark, X.DETAILS, details_export_rows(spark, s, races.drop("hasso_day")),
+            det = X.run_export(spark, X.DETAILS, details_export_rows(spark, s, built["race"]),
                                f"{root}/state/race_uma_details", f"{root}/exports")
             report.update(details_rows=int(det.manifest.count()), details_files=len(det.files))
         return report

@@ -22,18 +22,23 @@ WITH sel AS (
   FROM kol_den2),
 lo AS (
   SELECT RaceUmaCode FROM races_uma_odds_jvd_new),
+own AS (
+  SELECT d.kaisai_nengappi || (CASE d.keibajo_code WHEN '08' THEN '01' WHEN '09' THEN '02' WHEN '06' THEN '03' WHEN '07' THEN '04' WHEN '04' THEN '05' WHEN '05' THEN '06' WHEN '02' THEN '07' WHEN '00' THEN '08' WHEN '01' THEN '09' WHEN '03' THEN '10' END) || d.kaisai_kaiji || d.kaisai_nichiji || d.race_num AS jvd,
+         CASE r.track_code1_dirtsiba WHEN '1' THEN '芝' WHEN '0' THEN 'ダ' END AS surface
+  FROM kol_den1 d LEFT JOIN kol_sei1 r ON r.race_code_kol = d.race_code_kol),
 x AS (
   SELECT sel.race_code_uma_kol, sel.chokyoshi_code, sel.chokyoshimei, sel.s_kijosha AS rider,
     strptime(sel.kaisai_nengappi || replace(c.hasso_jikoku, ':', ''), '%Y%m%d%H%M') AS hasso_date,
     (CASE WHEN regexp_matches(s2.kakutei_chakujun, '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(s2.kakutei_chakujun) AS BIGINT) END) AS fin, s2.kakutei_chakujun AS fin_text,
-    CASE r.track_code1_dirtsiba WHEN '1' THEN '芝' WHEN '0' THEN 'ダ' END AS surface,
+    own.surface,
     r.*
   FROM sel
   JOIN kol_den1 c ON substr(sel.race_code_uma_kol, 1, 16) = c.race_code_kol
   LEFT JOIN kol_sei1 r ON substr(sel.race_code_uma_kol, 1, 16) = r.race_code_kol
   LEFT JOIN kol_sei2 s2 ON sel.race_code_uma_kol = s2.race_code_uma_kol
   LEFT JOIN (SELECT ketto_toroku_bango_kol FROM kol_ket) k ON sel.ketto_toroku_bango = k.ketto_toroku_bango_kol
-  LEFT JOIN lo ON lo.RaceUmaCode = sel.race_code_uma_kol),
+  LEFT JOIN lo ON lo.RaceUmaCode = sel.race_code_uma_kol
+  LEFT JOIN own ON own.jvd = sel.kaisai_nengappi || (CASE sel.keibajo_code WHEN '08' THEN '01' WHEN '09' THEN '02' WHEN '06' THEN '03' WHEN '07' THEN '04' WHEN '04' THEN '05' WHEN '05' THEN '06' WHEN '02' THEN '07' WHEN '00' THEN '08' WHEN '01' THEN '09' WHEN '03' THEN '10' END) || sel.kaisai_kaiji || sel.kaisai_nichiji || sel.race_num),
 y AS (
   SELECT *,
     CASE WHEN fin_text = '01' THEN (CASE WHEN tansho3_umaban IS NOT NULL THEN tansho3_haraimodoshikin WHEN tansho2_umaban IS NOT NULL THEN tansho2_haraimodoshikin WHEN tansho1_umaban IS NOT NULL THEN tansho1_haraimodoshikin ELSE '0' END) ELSE '0' END AS win,

@@ -22,6 +22,6 @@ y AS (
                  WHEN (CASE pc WHEN '00004' THEN 5 WHEN '16000' THEN 4 WHEN '10000' THEN 3 WHEN '05000' THEN 2 WHEN '00003' THEN 1 WHEN '00002' THEN 1 WHEN '00001' THEN 1 END) > COALESCE((CASE oc WHEN '00004' THEN 5 WHEN '16000' THEN 4 WHEN '10000' THEN 3 WHEN '05000' THEN 2 WHEN '00003' THEN 1 WHEN '00002' THEN 1 WHEN '00001' THEN 1 END), 0) THEN '格上'
                  WHEN (CASE pc WHEN '00004' THEN 5 WHEN '16000' THEN 4 WHEN '10000' THEN 3 WHEN '05000' THEN 2 WHEN '00003' THEN 1 WHEN '00002' THEN 1 WHEN '00001' THEN 1 END) < COALESCE((CASE oc WHEN '00004' THEN 5 WHEN '16000' THEN 4 WHEN '10000' THEN 3 WHEN '05000' THEN 2 WHEN '00003' THEN 1 WHEN '00002' THEN 1 WHEN '00001' THEN 1 END), 0) THEN '格下' ELSE '同格' END AS kaku
   FROM x)
-SELECT race_code_uma_kol, (CASE pc WHEN '00001' THEN '新馬' WHEN '00002' THEN '未出走' WHEN '00003' THEN '未勝利' WHEN '00004' THEN 'オープン' WHEN '05000' THEN '1勝クラス' WHEN '10000' THEN '2勝クラス' WHEN '16000' THEN '3勝クラス' ELSE NULL END) AS chokyo_awase_uma_class, kaku AS chokyo_awase_uma_kaku,
+SELECT race_code_uma_kol, (CASE pc WHEN '00001' THEN '新馬' WHEN '00002' THEN '未出走' WHEN '00003' THEN '未勝利' WHEN '00004' THEN 'オープン' WHEN '05000' THEN '1勝クラス' WHEN '10000' THEN '2勝クラス' WHEN '16000' THEN '3勝クラス' ELSE NULL END) AS chokyo_awase_uma_class, kaku AS chokyo_awase_uma_kaku_kubun,
   CASE WHEN kaku = '格上' AND chokyo_awase LIKE '%先着%' THEN '先着' END AS chokyo_awase_uma_kakuue_win_flag
 FROM y

@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not d and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         d = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return d.rstrip("/")

@@ -74,6 +74,10 @@ class Sources:
     odds_root: str | None = None
     _frames: dict = field(default_factory=dict, repr=False)
 
+    def table(self, name: str) -> DataFrame:
+        """A source by its name."""
+        return self._get(name)
+
     def _get(self, name: str) -> DataFrame:
         if name not in self._frames:
             root = self.odds_root if (self.odds_root and name in ODDS_TABLES) else self.root

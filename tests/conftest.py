@@ -24,7 +24,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(scratch)
-        s.conf.set("spark.checkpoint.dir", scratch)
     yield s
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from furlong.analysis import queries as analyses
 from furlong.plans import queries
 from furlong.plans.oracle import oracle_queries
 from tests.compare import compare, duck
@@ -20,7 +21,7 @@ def test_query_matches_sql(spark, root, name, folder):
         data_dir = os.path.join(os.path.dirname(root.rstrip("/")), folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
-    df = getattr(queries, f"q_{name}")(spark, data_dir)
+    df = getattr(queries if hasattr(queries, f"q_{name}") else analyses, f"q_{name}")(spark, data_dir)
     s_rows, d_rows, s_cols, d_cols = compare(df, duck(data_dir), SQL[name])
     assert s_cols == d_cols
     assert len(s_rows) == len(d_rows)
