@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from furlong.sources.schemas import SOURCES
 
 
-# Files whose footers are read at once.
+# Footers that the driver reads at once; tables with more files have theirs read by tasks.
 FOOTERS_AT_ONCE = 16
 
+# File systems on which tasks can read footers themselves.
+READABLE = ("", "file", "hdfs", "s3", "gs")
+
 # Odds tables shared by every environment.
 ODDS_TABLES = ("races_uma_odds_kol", "races_uma_odds_jvd_new")
 
@@ -26,12 +35,45 @@ def source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def footer_columns(file: str) -> list[tuple[str, str]]:
+    """Names and Spark types of a Parquet file's columns, from its footer alone."""
+    system, path = fs.FileSystem.from_uri(file)
+    with system.open_input_file(path) as f:
+        stored = pq.ParquetFile(f)
+        kinds = [from_arrow_type(field.type).simpleString() for field in stored.schema_arrow]
+        # Old timestamps are stored in 96 bits, without a mark that they are instants.
+        old = [len(stored.schema) == len(kinds) and stored.schema.column(i).physical_type == "INT96" for i in range(len(kinds))]
+        return [(field.name, "timestamp" if is_old else kind) for field, kind, is_old in zip(stored.schema_arrow, kinds, old)]
+
+
+def drifted_columns(spark: SparkSession, files: list[str], want: list[tuple[str, str]]) -> list[tuple[str, str]] | None:
+    """The columns of a file that does not have the wanted ones; None if all have them."""
+    if len(files) > FOOTERS_AT_ONCE and all(urlparse(f).scheme in READABLE for f in files):
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file in batch.column(0).to_pylist():
+                    got = footer_columns(file)
+                    if got != want:
+                        yield pa.RecordBatch.from_arrays([pa.array([[list(c) for c in got]])], ["columns"])
+
+        tasks = min(len(files), 8 * spark.sparkContext.defaultParallelism)
+        found = (spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+                 .mapInArrow(check, "columns array<array<string>>").first())
+        return found and [tuple(c) for c in found[0]]
+
+    def columns(file: str) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return next((got for got in pool.map(columns, files) if got != want), None)
+
+
 def source_scan(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read source `name` under `root` with its declared schema.
 
     The schema of every stored file is checked against the declaration first (names, order
-    and types; only Parquet footers are read, several at once), so a drifted file among good
-    ones fails the job instead of being filled up with NULL.  Rows are returned as stored.
+    and types; only Parquet footers are read, those of large tables by tasks), so a drifted file
+    among good ones fails the job instead of being filled up with NULL.  Rows are returned as stored.
     """
     if name not in SOURCES:
         raise KeyError(f"unknown source {name!r}")
@@ -39,15 +81,8 @@ def source_scan(spark: SparkSession, root: str, name: str, validate: bool = True
     path = source_path(root, name)
     if validate:
         want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        files = spark.read.schema(declared).parquet(path).inputFiles()
-
-        def columns(file: str) -> list[tuple[str, str]]:
-            return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
-
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            drifted = next((got for got in pool.map(columns, files) if got != want), None)
-        if drifted is not None:
-            got = drifted
+        got = drifted_columns(spark, spark.read.schema(declared).parquet(path).inputFiles(), want)
+        if got is not None:
             missing = [w for w in want if w not in got]
             extra = [g for g in got if g not in want]
             raise SchemaMismatch(

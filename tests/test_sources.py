@@ -33,3 +33,18 @@ def test_one_drifted_file_among_good_ones_fails(spark, root):
     good.drop("tenko_code").limit(5).write.mode("append").parquet(f"{folder}/kol_sei1.parquet")
     with pytest.raises(SchemaMismatch):
         source_scan(spark, folder, "kol_sei1")
+
+
+@pytest.mark.parametrize("kind", ["INT96", "TIMESTAMP_MICROS"])
+def test_one_drifted_file_among_many_fails(spark, root, kind):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = source_scan(spark, f"{root}/sf0.001", "races_uma_odds_jvd_new").limit(200).cache()
+    spark.conf.set("spark.sql.parquet.outputTimestampType", kind)
+    try:
+        good.repartition(60).write.parquet(f"{folder}/races_uma_odds_jvd_new.parquet")
+        assert source_scan(spark, folder, "races_uma_odds_jvd_new").count() == good.count()
+        good.drop("TanshoOdds").limit(5).coalesce(1).write.mode("append").parquet(f"{folder}/races_uma_odds_jvd_new.parquet")
+    finally:
+        spark.conf.unset("spark.sql.parquet.outputTimestampType")
+    with pytest.raises(SchemaMismatch, match="TanshoOdds"):
+        source_scan(spark, folder, "races_uma_odds_jvd_new")
