@@ -1,11 +1,13 @@
 """Ratings, forecasts, records and the audit on small made-up tables, and against exact solutions."""
 
+import math
 import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from furlong.analysis import audit, forecast, form, records, strength
+from furlong.analysis import audit, conditions, forecast, form, records, speed, strength
 from furlong.sources.scan import Sources
 from tests.helpers import frame
 
@@ -144,3 +146,36 @@ def test_audit_names_every_finding(spark, tmp_path):
     found = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "audit" / "findings")).collect())
     assert found == sorted([("kol_den1", race_id("20240109"), "no entry of the race"), *[("kol_ket", "Z", "no entry of the horse")] * 2,
                             *[("kol_den2", den2[1]["race_code_uma_kol"], "different rows for one key")] * 2])
+
+
+def test_median_figure_of_each_track_and_day_is_100(spark, tables):
+    figures = speed.speed_figures(tables).join(speed.timed_races(tables), F.substring("race_code_uma_kol", 1, 16) == F.col("race_code_kol"))
+    medians = [r[1] for r in figures.groupBy("track").agg(F.median("speed_figure")).collect()]
+    assert len(medians) > 5 and all(abs(m - 100) < 1e-9 for m in medians)
+
+
+def test_a_second_faster_than_the_day(spark):
+    tables = entries({"20240101": {"A": "01", "B": "02", "C": "03", "D": "00", "E": "04"}})
+    for row, time in zip(tables["kol_sei2"], ("1340", "1360", "1380", "1300", "bad")):
+        row["soha_time"] = time
+    race = race_id("20240101")
+    tables["kol_den1"] = [{"race_code_kol": race, "kaisai_nengappi": "20240101", "kyori": "2000"}]
+    tables["kol_sei1"] = [{"race_code_kol": race, "track_code1_dirtsiba": "1"}]
+    got = {r[0][-2:]: tuple(r)[1:] for r in speed.speed_figures(sources(spark, **tables)).collect()}
+    assert got == {"01": (94.0, 96.0, 101.0), "02": (96.0, 96.0, 100.0), "03": (98.0, 96.0, 99.0)}
+
+
+def test_conditions_count_starters_alone_and_in_pairs(spark):
+    """Two runners at equal odds, one scratched; the untimed hill worker scores no point and takes none from the others."""
+    tables = entries({"20240101": {"A": "01", "B": "02", "C": "00"}})
+    for row, time in zip(tables["kol_den2"], ("12.5", None, "11.0")):
+        row |= {"chokyoshi_code": "T", "keibajo_code": "05", "chokyo1_flag": "1", "chokyo1_course": "坂", "chokyo1_1f": time, "chokyo1_4f": "bad"}
+    for row, popularity in zip(tables["kol_sei2"], ("01", None, "34")):
+        row |= {"tansho_odds": "0020", "tansho_ninkijun": popularity}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in conditions.winning_conditions(sources(spark, **tables)).collect()}
+    assert got["chokyoshi_code", "T", None, None] == (2, 1, 1.0, 1.0, math.sqrt(0.5))
+    assert got["chokyoshi_code", "T", "keibajo_code", "05"] == got["chokyoshi_code", "T", None, None]
+    assert got["shirushi_point", "0", None, None][:2] == (2, 1) and ("keibajo_code", "05", None, None) not in got
+    tables["kol_den2"][2]["chokyo1_1f"] = "13.0"
+    got = {tuple(r)[:4]: tuple(r)[4:6] for r in conditions.winning_conditions(sources(spark, **tables)).collect()}
+    assert got["shirushi_point", "1", None, None] == (1, 1) and got["shirushi_point", "0", None, None] == (1, 0)
