@@ -27,6 +27,8 @@ SEGMENT = 1 << 20
 GROUP = 2000
 #: Bytes of ranges that are sorted at once.
 SORTED_BYTES = 1 << 20
+#: Runs of words whose digests are held at once.
+DIGESTS = 1 << 16
 
 DOC = ("doc_id", "mark")
 
@@ -87,6 +89,15 @@ def _character(text: bytes, at: int, step: int) -> int:
     return at
 
 
+def short_word_runs(text: bytes, words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every run of so many words that is shorter than `length` bytes."""
+    code = np.frombuffer(text, np.uint8)
+    begins, ends = _runs((code != 32) & (code - np.uint8(9) > 4))
+    begins, ends = begins[:max(0, len(begins) - words + 1)], ends[words - 1:]
+    short = ends - begins < length
+    return begins[short], ends[short]
+
+
 def _doc() -> Column:
     """Rows are told apart by id and text, so that repeated or missing ids do no harm."""
     return F.struct("doc_id", F.xxhash64("text").alias("mark"))
@@ -119,7 +130,7 @@ def _sorted_matches(ranges: DataFrame, length: int, keep_first: bool) -> DataFra
     """Repeated strings (doc, lo, hi) among ranges that share a core, group by group."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(rows: list[tuple]) -> pa.RecordBatch:
-            rows.sort(key=lambda r: (r[1]["doc_id"] is None, r[1]["doc_id"], r[1]["mark"], r[2]))
+            rows.sort(key=lambda r: (r[1]["doc_id"] is not None, r[1]["doc_id"] or 0, r[1]["mark"], r[2]))
             earlier, later = repeated_starts([r[3] for r in rows], length)
             flags, at, out = earlier if keep_first else earlier | later, 0, []
             for _, doc, lo, text in rows:
@@ -164,6 +175,31 @@ def _counted_matches(ranges: DataFrame, length: int, keep_first: bool) -> DataFr
     return found.select("doc", "lo", F.col("lo").alias("hi"))
 
 
+def _repeated_words(docs: DataFrame, words: int, length: int, keep_first: bool) -> DataFrame:
+    """Repeated runs (doc, lo, end) of so many words that are shorter than `length` bytes.
+
+    Only texts of very short words hold such runs, so each is counted by digest.
+    """
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for doc, text in zip(b.column(0), b.column(1)):
+                text = text.as_py()
+                found = np.stack(short_word_runs(text, words, length))
+                for at in range(0, found.shape[1], DIGESTS):
+                    lo, end = found[:, at:at + DIGESTS]
+                    digests = [xxh3_128_digest(text[i:j]) for i, j in zip(lo.tolist(), end.tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array([doc.as_py()] * len(lo), doc.type), pa.array(lo), pa.array(end), pa.array(digests)],
+                                                     ["doc", "lo", "end", "digest"])
+
+    each = Scratch(docs.sparkSession, "suffix-dedup").store("words", docs.select(_doc().alias("doc"), text_bytes().alias("text")).mapInArrow(
+        runs, "doc struct<doc_id: long, mark: long>, lo long, end long, digest binary"))
+    seen = each.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc", "lo")).alias("first")).where("n > 1")
+    found = each.join(seen, "digest")
+    if keep_first:
+        found = found.where(F.struct("doc", "lo") != F.col("first"))
+    return found.select("doc", "lo", "end")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False, group: int = GROUP) -> DataFrame:
     """Where strings of `length` bytes start that also start elsewhere: (doc, lo, hi), ends included."""
     scratch = Scratch(docs.sparkSession, "suffix-dedup")
@@ -190,17 +226,21 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False,
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False, whole_characters: bool = False,
-                   group: int = GROUP) -> DataFrame:
+                   group: int = GROUP, words: int | None = None) -> DataFrame:
     """Cut every byte covered by a `length`-byte string that also starts elsewhere in any text.
 
+    With `words`, repeated runs of so many words go as well, even if they are shorter than that.
     With `keep_first`, the first occurrence stays (by doc_id, then position) and later ones go.
     Matches never cross documents and are judged on the texts as given.  With `whole_characters`,
     no character is cut in two: those at the ends of a passage stay.  Returns all columns of `docs`
     but text in the struct `doc`, and `kept` (the remaining bytes), n_bytes, n_removed and n_spans
-    (maximal removed runs).  NULL texts count as empty; texts shorter than `length` stay whole.
+    (maximal removed runs).  NULL texts count as empty; without `words`, texts shorter than `length`
+    stay whole.
     """
-    spans = (repeated_spans(docs, length, keep_first, group).groupBy("doc")
-             .agg(F.sort_array(F.collect_list(F.struct("lo", F.col("hi") + length))).alias("spans")))
+    found = repeated_spans(docs, length, keep_first, group).select("doc", "lo", (F.col("hi") + length).alias("end"))
+    if words:
+        found = found.union(_repeated_words(docs, words, length, keep_first))
+    spans = found.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("lo", "end"))).alias("spans"))
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), _doc().alias("doc"), text_bytes().alias("text"))
             .join(spans, "doc", "left").select(F.col("row").alias("doc"), "text", "spans"))
     schema = rows.select("doc", F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_bytes"),

@@ -94,10 +94,12 @@ def test_nearest_vectors_find_nine_in_ten(spark, folder):
 def test_pipeline_with_columns_of_any_name(spark, folder, tmp_path):
     import corpus_pipeline
     passage = " ".join(f"Sentence {i} of a passage that two documents share." for i in range(9)) + " "
+    letters = " ".join("abcdefghijklmnopqrstuvwxyz" * 2)
     benchmark = "Which river flows through the old town and how long is it from there to the sea in summer?"
     texts = {1: "A clean text about gardens and the weather in the north.", 2: "A clean text about gardens and the weather in the north.",
              3: f"One begins so. {passage}And ends here, with a story about boats.", 4: f"Another one: {passage}It goes on about trains.",
-             5: f"Some words before. {benchmark} Some words after it.", 6: None, 7: "", 8: "Completely different words stand in this last one."}
+             9: f"First {letters} and then boats.", 10: f"Second {letters} or later trains.", 5: f"Some words before. {benchmark} Some words after it.",
+             6: None, 7: "", 8: "Completely different words stand in this last one."}
     rows = [(i, t, 5, "x", "y") for i, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, N_tokens int, `a.b` string, doc string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
@@ -105,5 +107,6 @@ def test_pipeline_with_columns_of_any_name(spark, folder, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path))
     assert got.columns == ["doc_id", "text", "a.b", "doc", "token_ids", "n_tokens", "decodes"]
     kept = {r.doc_id: r for r in got.collect()}
-    assert set(kept) == {1, 3, 4, 6, 8} and all(r.decodes for r in kept.values())
+    assert set(kept) == {1, 3, 4, 6, 8, 9, 10} and all(r.decodes for r in kept.values())
     assert passage.strip() in kept[3].text and passage[:200] not in kept[4].text and kept[4].text.endswith("trains.")
+    assert kept[9].text == texts[9] and kept[10].text.split() == "Second or later trains.".split()

@@ -54,6 +54,26 @@ def test_repeats_go_as_in_a_count_of_all_strings(docs, keep_first, group):
         assert r.n_spans == sum(k for k, _ in groupby(gone))
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeated_runs_of_words_go_whatever_their_length(docs, keep_first):
+    """Texts of one-letter words and of usual ones, against a count of all runs of 12 words."""
+    words, part = 12, [" ".join(RANDOM.choices("abcdefgh", k=20)) for _ in range(3)]
+    texts = {i: f"{prose(3)} {part[i % 3][2 * (i % 5):]}\n{prose(5)}\t {part[i % 2]}" for i in range(12)}
+    texts |= {12: None, 13: "", 14: " x " * 40, 15: "a b c", 16: " "}
+    seen, first = Counter(), {}
+    runs = {i: [(m[0].start(), m[-1].end()) for m in zip(*[list(re.finditer(r"[^ \t-\r]+", t or ""))[k:] for k in range(words)])]
+            for i, t in texts.items()}
+    for i, found in runs.items():
+        for lo, end in found:
+            seen[texts[i][lo:end]] += 1
+            first.setdefault(texts[i][lo:end], (i, lo))
+    for r in suffix_dedup.remove_repeats(docs(texts), 5000, keep_first, words=words).collect():
+        t = texts[r.doc.doc_id] or ""
+        gone = {at for lo, end in runs[r.doc.doc_id] if seen[t[lo:end]] > 1 and not (keep_first and first[t[lo:end]] == (r.doc.doc_id, lo))
+                for at in range(lo, end)}
+        assert bytes(r.kept).decode() == "".join(c for at, c in enumerate(t) if at not in gone)
+
+
 def test_repeats_leave_whole_characters(docs):
     shared = "é漢" * 30
     found = suffix_dedup.remove_repeats(docs({1: "à" + shared, 2: "ü" + shared + "ö"}), 50, whole_characters=True)
