@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from furlong.llm import decontaminate, prefix_bpe, simhash, suffix_dedup, toxicity
 from furlong.llm.batches import quoted, stored, text_bytes
 
-#: Bytes from which on a passage that repeats is cut: about fifty words.
+#: Bytes and words from which on a passage that repeats is cut; either will do.
 PASSAGE = 250
+WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without later copies of passages of `PASSAGE` bytes or more; the first copy stays."""
-    found = suffix_dedup.remove_repeats(docs, length=PASSAGE, keep_first=True, whole_characters=True)
+    """Texts without later copies of passages of `PASSAGE` bytes or `WORDS` words or more; the first copy stays."""
+    found = suffix_dedup.remove_repeats(docs, length=PASSAGE, keep_first=True, whole_characters=True, words=WORDS)
     return found.select("doc.*", F.col("kept").cast("string").alias("text")).select(quoted(docs.columns))
 
 
