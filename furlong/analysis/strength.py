@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from furlong.analysis.form import current_entries, finishes
 from furlong.export.fs import delete_own
 from furlong.session import run_folder
-from furlong.sources.scan import Sources
+from furlong.sources.scan import Sources, growing
 
 #: How far a strength may be from the exact one; ratings are 100 times as far off.
 TOLERANCE = 2e-4
@@ -56,7 +56,7 @@ def strengths(runs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
     def stored(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return growing(spark.read.schema(df.schema).parquet(f"{folder}/{name}"))
 
     runs = stored("runs", runs)
     counts = runs.groupBy("horse").agg(F.count("*").alias("runs"))
