@@ -2,13 +2,14 @@
 
 import pytest
 
-from furlong.analysis import strength
+from furlong.analysis import form, strength
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
 
 ANALYSES = {
     "horse_strength": strength.scored_runs,
+    "past_performance": form.past_performance,
 }
 
 
