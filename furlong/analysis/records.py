@@ -45,8 +45,8 @@ def stallion_record(src: Sources) -> DataFrame:
 def marked_entries(src: Sources) -> DataFrame:
     """Every runner id once, as last delivered, with its tip mark, race year and horse number."""
     columns = ["ketto_toroku_bango", "kaisai_nengappi", "umaban"]
-    slots = workout.with_selected_slot(marts.latest_deliveries(src.den2)).select(
-        "race_code_uma_kol", *columns, "chokyo_basho", "chokyo_course", "sel_6f", "sel_4f", "sel_1f")
+    slots = marts.latest_deliveries(workout.with_selected_slot(src.den2).select(
+        "race_code_uma_kol", "modified", *columns, "chokyo_basho", "chokyo_course", "sel_6f", "sel_4f", "sel_1f"))
     odds = src.odds_forecast.withColumnRenamed("RaceUmaCode", "race_code_uma_kol")
     rows = slots.join(odds, "race_code_uma_kol", "left").withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
     return marks.with_marks(rows.repartition("race_code_kol")).select(

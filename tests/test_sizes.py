@@ -2,7 +2,7 @@
 
 import pytest
 
-from furlong.analysis import form, strength
+from furlong.analysis import form, records, strength
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
@@ -10,6 +10,7 @@ from tests.helpers import frame
 ANALYSES = {
     "horse_strength": strength.scored_runs,
     "past_performance": form.past_performance,
+    "tip_mark_record": records.tip_mark_record,
 }
 
 
