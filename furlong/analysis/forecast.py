@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from furlong.analysis.form import past_performance
 from furlong.functions.columns import parse_double, race_prefix
 from furlong.session import run_folder
-from furlong.sources.scan import Sources
+from furlong.sources.scan import Sources, growing
 
 #: Penalty on the squares of the weights; steps at most.
 RIDGE, STEPS = 1.0, 25
@@ -120,6 +120,6 @@ def win_forecast(spark: SparkSession, src: Sources) -> DataFrame:
     (rows.join(run, "race_code_kol", "left").join(won, "race_code_uma_kol", "left")
      .withColumn("split", F.when(F.col("run").isNull(), "upcoming").when(race_day() >= first, "holdout").otherwise("train"))
      .withColumn("won", F.coalesce("won", F.lit(0))).drop("run").write.partitionBy("split").parquet(path))
-    stored = spark.read.parquet(path)
+    stored = growing(spark.read.parquet(path))
     weights = fit(stored.where("split = 'train'"), names)
     return chances(stored.where("split != 'train'"), names, weights).select("race_code_uma_kol", "race_code_kol", "split", "win_probability")
