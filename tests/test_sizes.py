@@ -2,7 +2,7 @@
 
 import pytest
 
-from furlong.analysis import forecast, form, records, strength
+from furlong.analysis import conditions, forecast, form, records, strength
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
@@ -12,6 +12,7 @@ ANALYSES = {
     "past_performance": form.past_performance,
     "tip_mark_record": records.tip_mark_record,
     "win_forecast": lambda src: forecast.features(src)[0],
+    "winning_conditions": conditions.winning_conditions,
 }
 
 
