@@ -1,8 +1,11 @@
-"""Plans for tables that grow: none is sent whole to every task."""
+"""Plans for tables that grow: none is sent whole to every task, and wide runner rows are exchanged once."""
+
+import re
 
 import pytest
 
 from furlong.analysis import conditions, forecast, form, records, strength
+from furlong.plans import marts
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
@@ -44,3 +47,25 @@ def sent_tables(plan: str) -> list[str]:
 def test_no_growing_table_is_sent_to_all_tasks(spark, stored, name):
     plan = ANALYSES[name](Sources(spark, stored))._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" in plan and not sent_tables(plan)
+
+
+def operators(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from operators(plan.children().apply(i))
+
+
+def test_wide_runner_rows_are_exchanged_by_race_only(spark, stored):
+    src = Sources(spark, stored)
+    details = marts.mart_runner_details(marts.mart_runner(src), marts.mart_race(src.den1, src.sei1), src.den2)
+    plan = details._jdf.queryExecution().executedPlan().initialPlan()
+    wide = [x.outputPartitioning().toString() for x in operators(plan) if x.nodeName() == "Exchange" and x.output().size() > 80]
+    # The other exchange is that of the large groups of copies.
+    assert len(wide) == 2 and sum(bool(re.match(r"hashpartitioning\(race_code_kol#\d+, \d+\)", x)) for x in wide) == 1, wide
+
+
+def test_large_groups_of_copies_are_collapsed_and_others_numbered(spark, stored, monkeypatch):
+    monkeypatch.setattr(marts, "MANY", 3)
+    ids = ["202401060101010101"] * 3 + ["202401060101010102"] * 2
+    rows = marts.collapse_large_groups(frame(spark, "kol_den2", [{"race_code_uma_kol": i} for i in ids]))
+    assert sorted((r.race_code_uma_kol[-2:], r._copies) for r in rows.collect()) == [("01", 3), ("02", 1), ("02", 1)]
