@@ -1,5 +1,5 @@
 """Plan checks: no Python UDFs, no cartesian products, no window over all rows, the partner
-as-of join pairs no rows, and the runner table exchanges its entry rows three times."""
+as-of join pairs no rows, and the runner table exchanges rows by horse three times."""
 
 import os
 import re
