@@ -49,6 +49,18 @@ def test_no_growing_table_is_sent_to_all_tasks(spark, stored, name):
     assert "FileScan" in plan and not sent_tables(plan)
 
 
+@pytest.mark.parametrize("name", ["past_performance"])
+def test_joined_tables_are_not_sent_to_all_tasks_either(spark, stored, name):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(2 ** 62))
+    try:
+        plan = ANALYSES[name](Sources(spark, stored))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def operators(plan):
     yield plan
     for i in range(plan.children().size()):
