@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from furlong.analysis.form import current_entries
 from furlong.functions import codes
 from furlong.functions.columns import decode, parse_int, race_prefix
 from furlong.operators import marks, race, runner, workout
-from furlong.plans import marts
-from furlong.sources.scan import Sources
+from furlong.sources.scan import Sources, growing
 
 #: Conditions of a runner, and those of its race, which only count together with one of the runner.
 RUNNER = ["chokyo_kijosha_kubun", "chokyo_lap_group", "chokyoshi_code", "kishu_code", "waku_kubun", "zensou_kankaku", "shirushi_point"]
 RACE = ["keibajo_code", "kyori_kubun", "track_code1_dirtsiba_label", "babajotai_code_label"]
 
-_READ = ["race_code_uma_kol", "modified", "keibajo_code", "chokyoshi_code", "kishu_code", "wakuban", "umaban",
-         *[f"rotation{k}" for k in range(1, 9)], *[f"chokyo{k}_{p}" for k in (1, 2, 3) for p in workout.SLOT_PARTS]]
+#: What else the conditions are made of, once the workout slot is selected.
+_OWN = ["keibajo_code", "chokyoshi_code", "kishu_code", "wakuban", "umaban",
+        "chokyo_basho", "chokyo_course", "sel_6f", "sel_4f", "sel_1f"]
 
 
 def runner_conditions(src: Sources) -> DataFrame:
     """Every runner id once, as last delivered, with all conditions as text.
 
     Workout points are ranked over all runners of a race whose time is readable, whether they start or not.
+    The latest delivery is picked among narrow rows, which have the selected workout slot only.
     """
     card = src.den1.select("race_code_kol", parse_int("toroku_tosu").alias("field_size"),
                            race.distance_class(parse_int("kyori")).alias("kyori_kubun"))
     result = src.sei1.select("race_code_kol", decode("track_code1_dirtsiba", codes.SURFACE).alias("track_code1_dirtsiba_label"),
                              decode("babajotai_code", codes.GOING).alias("babajotai_code_label"))
-    entries = marts.latest_deliveries(src.den2.select(*_READ)).withColumn("race_code_kol", race_prefix("race_code_uma_kol"))
-    rows = (workout.with_selected_slot(entries).join(card.join(result, "race_code_kol", "left"), "race_code_kol", "left")
-            .select("*", workout.rider_kind(F.col("chokyo_kijosha")).alias("chokyo_kijosha_kubun"), workout.lap_pattern_column(),
-                    runner.draw_columns(F.col("field_size"))[0], runner.rotation_columns()[-1],
-                    *marks.cohort_rank_columns(timed_only=True)))
+    own = [workout.rider_kind(F.col("chokyo_kijosha")).alias("chokyo_kijosha_kubun"), workout.lap_pattern_column(), runner.rotation_columns()[-1]]
+    entries = workout.with_selected_slot(src.den2).select("race_code_uma_kol", "modified", *_OWN, *own)
+    rows = (current_entries(entries, *entries.columns[2:]).join(growing(card.join(result, "race_code_kol", "left")), "race_code_kol", "left")
+            .select("*", runner.draw_columns(F.col("field_size"))[0], *marks.cohort_rank_columns(timed_only=True)))
     return (rows.select("*", marks.workout_point_columns()[-1])
             .select("race_code_uma_kol", *[F.col(c).cast("string").alias(c) for c in RUNNER + RACE]))
 

@@ -49,7 +49,7 @@ def test_no_growing_table_is_sent_to_all_tasks(spark, stored, name):
     assert "FileScan" in plan and not sent_tables(plan)
 
 
-@pytest.mark.parametrize("name", ["past_performance"])
+@pytest.mark.parametrize("name", ["past_performance", "winning_conditions"])
 def test_joined_tables_are_not_sent_to_all_tasks_either(spark, stored, name):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
@@ -76,6 +76,11 @@ def test_wide_runner_rows_are_exchanged_by_race_only(spark, stored):
     assert len(wide) == 2 and sum(bool(re.match(r"hashpartitioning\(race_code_kol#\d+, \d+\)", x)) for x in wide) == 1, wide
 
 
+def test_conditions_exchange_narrow_entries(spark, stored):
+    plan = conditions.winning_conditions(Sources(spark, stored))._jdf.queryExecution().executedPlan().initialPlan()
+    assert max(x.output().size() for x in operators(plan) if x.nodeName() == "Exchange") <= 20
+
+
 def test_large_groups_of_copies_are_collapsed_and_others_numbered(spark, stored, monkeypatch):
     monkeypatch.setattr(marts, "MANY", 3)
     ids = ["202401060101010101"] * 3 + ["202401060101010102"] * 2
