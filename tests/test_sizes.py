@@ -6,6 +6,7 @@ import pytest
 
 from furlong.analysis import conditions, forecast, form, records, strength
 from furlong.plans import marts
+from furlong.plans.packing import TEXTS
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
@@ -71,7 +72,9 @@ def test_wide_runner_rows_are_exchanged_by_race_only(spark, stored):
     src = Sources(spark, stored)
     details = marts.mart_runner_details(marts.mart_runner(src), marts.mart_race(src.den1, src.sei1), src.den2)
     plan = details._jdf.queryExecution().executedPlan().initialPlan()
-    wide = [x.outputPartitioning().toString() for x in operators(plan) if x.nodeName() == "Exchange" and x.output().size() > 80]
+    exchanges = [x for x in operators(plan) if x.nodeName() == "Exchange"]
+    assert max(x.output().size() for x in exchanges) <= 80
+    wide = [x.outputPartitioning().toString() for x in exchanges if f"{TEXTS}#" in x.output().mkString(" ")]
     # The other exchange is that of the large groups of copies.
     assert len(wide) == 2 and sum(bool(re.match(r"hashpartitioning\(race_code_kol#\d+, \d+\)", x)) for x in wide) == 1, wide
 
