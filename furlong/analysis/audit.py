@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.columns import race_prefix
 from furlong.session import run_folder
-from furlong.sources.scan import Sources
+from furlong.sources.scan import Sources, dealt
 
 RUNNER, RACE, HORSE = "race_code_uma_kol", "race_code_kol", "ketto_toroku_bango"
 #: The partner that rows of each table need: an id of the row, and where it must occur.
@@ -25,32 +23,32 @@ NEEDS = {
 }
 
 
-def keys_of(table: DataFrame) -> DataFrame:
+def keys_of(table: DataFrame, size: int = 0) -> DataFrame:
     """Per key (the first column): its stored rows and its different rows.
 
     Rows are compared by 128 bits of hashes over all columns and over which of them are NULL.  Copies are counted
-    before the shuffle, so a large group of them stays spread.
+    before the shuffle, so a large group of them stays spread.  The different rows are `dealt` by the table's `size`.
     """
     columns = [F.col(c) for c in table.columns]
     whole = [*columns, *[c.isNull() for c in columns]]
     rows = table.select(columns[0].alias("key"), F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b"))
-    return (rows.groupBy("key", "a", "b").agg(F.count("*").alias("n")).groupBy("key")
+    return (dealt(rows.groupBy("key", "a", "b").agg(F.count("*").alias("n")), size, "key").groupBy("key")
             .agg(F.sum("n").alias("rows"), F.count("*").alias("kinds")))
 
 
-def audited_keys(src: Sources) -> DataFrame:
-    """Every key of the eight tables with its numbers of rows and of different rows, and whether it is an orphan."""
+def audited_keys(src: Sources) -> dict[str, DataFrame]:
+    """For each of the eight tables, every key with its numbers of rows and of different rows, and whether it is an orphan."""
     entries = src.den2
     known = {("kol_den1", RACE): src.den1.select(RACE), ("kol_den2", RUNNER): entries.select(RUNNER), ("kol_den2", HORSE): entries.select(HORSE),
              ("kol_den2", RACE): entries.select(race_prefix(RUNNER).alias(RACE))}
-    found = []
+    found = {}
     for name, (_, other, by) in NEEDS.items():
         partners = known[other, by].distinct().select(F.col(by).alias("partner"))
         link = race_prefix("key") if (name, by) == ("kol_den2", RACE) else F.col("key")
-        rows = keys_of(src.table(name)).withColumn("link", link)
-        found.append(rows.join(partners, F.col("link") == F.col("partner"), "left").select(
-            F.lit(name).alias("table_name"), "key", "rows", "kinds", F.col("partner").isNull().alias("orphan")))
-    return reduce(DataFrame.union, found)
+        rows = keys_of(src.table(name), src.size(name)).withColumn("link", link)
+        found[name] = rows.join(partners, F.col("link") == F.col("partner"), "left").select(
+            "key", "rows", "kinds", F.col("partner").isNull().alias("orphan"))
+    return found
 
 
 def findings(keys: DataFrame) -> DataFrame:
@@ -65,10 +63,12 @@ def source_audit(src: Sources, folder: str | None = None) -> DataFrame:
     """Counts of rows, keys, copies, conflicting keys and orphans for each raw table.
 
     The findings behind the last two are written to `folder`/findings; without one, to a run's own folder.
-    Nothing is removed from the sources.
+    Nothing is removed from the sources.  The tables are audited one after the other: in a union, a task would
+    hold its share of all eight at once.
     """
     folder = folder or run_folder(src.spark, "source-audit")
-    audited_keys(src).write.parquet(f"{folder}/keys")
+    for name, found in audited_keys(src).items():
+        found.write.parquet(f"{folder}/keys/table_name={name}")
     keys = src.spark.read.parquet(f"{folder}/keys")
     findings(keys).write.parquet(f"{folder}/findings")
     counts = keys.groupBy("table_name").agg(

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from furlong.analysis import conditions, forecast, form, records, strength
-from furlong.plans import marts
+from furlong.analysis import audit, conditions, forecast, form, records, strength
+from furlong.plans import marts, queries
 from furlong.plans.packing import TEXTS
+from furlong.sources import scan
 from furlong.sources.scan import Sources
 from furlong.sources.schemas import SOURCES
 from tests.helpers import frame
@@ -89,3 +90,27 @@ def test_large_groups_of_copies_are_collapsed_and_others_numbered(spark, stored,
     ids = ["202401060101010101"] * 3 + ["202401060101010102"] * 2
     rows = marts.collapse_large_groups(frame(spark, "kol_den2", [{"race_code_uma_kol": i} for i in ids]))
     assert sorted((r.race_code_uma_kol[-2:], r._copies) for r in rows.collect()) == [("01", 3), ("02", 1), ("02", 1)]
+
+
+@pytest.fixture
+def many_rows(spark, monkeypatch):
+    """One stored row counts as more than a task takes, and no table as small enough to be sent to all tasks."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 0.5)
+    yield
+    spark.conf.set(limit, before)
+
+
+def kept_exchanges(rows) -> set[str]:
+    """First keys of the exchanges whose partitions Spark does not merge."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"Exchange hashpartitioning\((\w+)#[^\n]*REPARTITION_BY_NUM", plan))
+
+
+def test_audited_tables_are_dealt_and_stay_apart(spark, stored, many_rows):
+    found = audit.audited_keys(Sources(spark, stored))
+    assert set(found) == set(audit.NEEDS)
+    for rows in found.values():
+        assert "key" in kept_exchanges(rows) and "Union" not in rows._jdf.queryExecution().executedPlan().toString()
