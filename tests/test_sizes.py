@@ -114,3 +114,7 @@ def test_audited_tables_are_dealt_and_stay_apart(spark, stored, many_rows):
     assert set(found) == set(audit.NEEDS)
     for rows in found.values():
         assert "key" in kept_exchanges(rows) and "Union" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previous_starts_are_dealt(spark, stored, many_rows):
+    assert kept_exchanges(queries.q_transition_flags(spark, stored)) == {"race_code_kol", "ketto_toroku_bango"}
