@@ -118,3 +118,7 @@ def test_audited_tables_are_dealt_and_stay_apart(spark, stored, many_rows):
 
 def test_previous_starts_are_dealt(spark, stored, many_rows):
     assert kept_exchanges(queries.q_transition_flags(spark, stored)) == {"race_code_kol", "ketto_toroku_bango"}
+
+
+def test_finishers_are_dealt(spark, stored, many_rows):
+    assert kept_exchanges(queries.q_filter_finishers(spark, stored)) == {"race_code_uma_kol"}
