@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.columns import parse_int, parse_ymd, race_prefix
 from furlong.operators import race
-from furlong.sources.scan import Sources, growing
+from furlong.sources.scan import Sources, dealt, growing
 
 DAY = "kaisai_nengappi"
 #: Finishes that a form guide shows.
@@ -33,8 +33,9 @@ def finishes(results: DataFrame) -> DataFrame:
 def entries_with_finish(src: Sources) -> DataFrame:
     """Every runner id once, with horse, day, distance class and `finish` (NULL unless it finished)."""
     card = src.den1.select("race_code_kol", race.distance_class(parse_int("kyori")).alias("kyori_kubun"))
-    return growing(current_entries(src.den2, "ketto_toroku_bango", DAY)
-                   .join(finishes(src.sei2), "race_code_uma_kol", "left").join(card, "race_code_kol", "left"))
+    size, runner_id = src.size("kol_den2"), "race_code_uma_kol"
+    entries = current_entries(src.den2, "ketto_toroku_bango", DAY).join(dealt(finishes(src.sei2), size, runner_id), runner_id, "left")
+    return growing(dealt(entries, size, "race_code_kol").join(card, "race_code_kol", "left"))
 
 
 def record_before(entries: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from furlong.functions import codes
 from furlong.functions.columns import decode, race_prefix
 from furlong.operators import marks, runner, workout
 from furlong.plans import marts
-from furlong.sources.scan import Sources
+from furlong.sources.scan import Sources, dealt
 
 #: A stallion's part in a pedigree, with the columns that name it.
 ROLES = {"父": "ketto1_f", "母父": "ketto5_mf"}
@@ -37,7 +37,7 @@ def stallion_record(src: Sources) -> DataFrame:
     known = stallions(src.ket)
     names = known.groupBy("stallion_id").agg(F.max("name").alias("stallion_name"))
     horses = known.groupBy("ketto_toroku_bango", "role").agg(F.max("stallion_id").alias("stallion_id"))
-    return (starts.join(horses, "ketto_toroku_bango").groupBy("stallion_id", "role", *kind)
+    return (dealt(starts, src.size("kol_den2"), "ketto_toroku_bango").join(horses, "ketto_toroku_bango").groupBy("stallion_id", "role", *kind)
             .agg(F.count("*").alias("horses"), *[F.sum(c).alias(c) for c in ("starts", "wins", "top3")])
             .join(names, "stallion_id").select("stallion_id", "role", *kind, "stallion_name", "horses", "starts", "wins", "top3"))
 

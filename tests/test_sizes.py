@@ -122,3 +122,8 @@ def test_previous_starts_are_dealt(spark, stored, many_rows):
 
 def test_finishers_are_dealt(spark, stored, many_rows):
     assert kept_exchanges(queries.q_filter_finishers(spark, stored)) == {"race_code_uma_kol"}
+
+
+def test_offspring_are_dealt(spark, stored, many_rows):
+    rows = records.stallion_record(Sources(spark, stored))
+    assert kept_exchanges(rows) == {"race_code_uma_kol", "race_code_kol", "ketto_toroku_bango"}
