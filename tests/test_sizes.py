@@ -127,3 +127,7 @@ def test_finishers_are_dealt(spark, stored, many_rows):
 def test_offspring_are_dealt(spark, stored, many_rows):
     rows = records.stallion_record(Sources(spark, stored))
     assert kept_exchanges(rows) == {"race_code_uma_kol", "race_code_kol", "ketto_toroku_bango"}
+
+
+def test_finishers_with_their_races_are_dealt(spark, stored, many_rows):
+    assert kept_exchanges(queries.q_join_runner_race(spark, stored)) == {"race_code_uma_kol", "_join_key"}
