@@ -131,3 +131,10 @@ def test_offspring_are_dealt(spark, stored, many_rows):
 
 def test_finishers_with_their_races_are_dealt(spark, stored, many_rows):
     assert kept_exchanges(queries.q_join_runner_race(spark, stored)) == {"race_code_uma_kol", "_join_key"}
+
+
+def test_ranked_rows_are_dealt_and_sorted_once_for_each_rank(spark, stored, many_rows):
+    rows = queries.q_band_rank(spark, stored)
+    assert kept_exchanges(rows) == {"ketto_toroku_bango", "race_code_uma_kol", "race_code_kol"}
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum(x.nodeName() == "Window" for x in operators(plan)) == 5
