@@ -138,3 +138,8 @@ def test_ranked_rows_are_dealt_and_sorted_once_for_each_rank(spark, stored, many
     assert kept_exchanges(rows) == {"ketto_toroku_bango", "race_code_uma_kol", "race_code_kol"}
     plan = rows._jdf.queryExecution().executedPlan().initialPlan()
     assert sum(x.nodeName() == "Window" for x in operators(plan)) == 5
+
+
+def test_tip_marks_are_made_from_dealt_rows(spark, stored, many_rows):
+    rows = queries.q_tip_marks(spark, stored)
+    assert kept_exchanges(rows) == {"ketto_toroku_bango", "race_code_uma_kol", "race_code_kol"}
